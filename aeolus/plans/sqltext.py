@@ -60,3 +60,54 @@ parsed_weather AS (
 timed_weather AS (
   SELECT *, {observation_time_sql('datetime')} AS obs_time FROM parsed_weather
 )"""
+
+
+# Valid '.json' documents and their hours in document order, with positions.
+FORECAST_HOURS_CTE = """
+forecast_text AS (
+  SELECT path, modified_at, length, content, try(decode(content)) AS txt FROM forecast_files
+),
+forecast_checked AS (
+  SELECT *, CASE WHEN json_valid(txt) THEN txt END AS jtxt FROM forecast_text
+),
+forecast_valid AS (
+  SELECT path, modified_at, length, content, txt,
+    coalesce(json_type(jtxt) = 'OBJECT', false) AS ok,
+    CASE WHEN json_type(jtxt) = 'OBJECT' THEN jtxt END AS vtxt
+  FROM forecast_checked
+),
+forecast_days AS (
+  SELECT path, vtxt,
+    unnest(range(0, CASE WHEN json_type(vtxt, '$.forecast.forecastday') = 'ARRAY'
+                         THEN CAST(json_array_length(vtxt, '$.forecast.forecastday') AS BIGINT) ELSE 0 END)) AS day_pos
+  FROM forecast_valid WHERE ok AND suffix(path, '.json')
+),
+forecast_day AS (
+  SELECT path, day_pos, json_extract(vtxt, '$.forecast.forecastday[' || day_pos || ']') AS day
+  FROM forecast_days
+),
+forecast_hour_pos AS (
+  SELECT path, day_pos, day,
+    unnest(range(0, CASE WHEN json_type(day, '$.hour') = 'ARRAY'
+                         THEN CAST(json_array_length(day, '$.hour') AS BIGINT) ELSE 0 END)) AS hour_pos
+  FROM forecast_day WHERE json_type(day) = 'OBJECT'
+),
+forecast_hour AS (
+  SELECT path, day_pos, hour_pos, json_extract(day, '$.hour[' || hour_pos || ']') AS h FROM forecast_hour_pos
+),
+flat_hours AS (
+  SELECT path, CAST(day_pos AS INTEGER) AS day_pos, CAST(hour_pos AS INTEGER) AS hour_pos,
+    json_extract_string(h, '$.time') AS time,
+    CASE WHEN json_type(h, '$.wind_kph') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(h, '$.wind_kph') AS DOUBLE) END AS wind_kph,
+    CASE WHEN json_type(h, '$.wind_degree') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(h, '$.wind_degree') AS INTEGER) END AS wind_degree,
+    CASE WHEN json_type(h, '$.temp_c') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(h, '$.temp_c') AS DOUBLE) END AS temp_c,
+    CASE WHEN json_type(h, '$.windchill_c') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(h, '$.windchill_c') AS DOUBLE) END AS windchill_c,
+    CASE WHEN json_type(h, '$.heatindex_c') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(h, '$.heatindex_c') AS DOUBLE) END AS heatindex_c,
+    CASE WHEN json_type(h, '$.feelslike_c') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(h, '$.feelslike_c') AS DOUBLE) END AS feelslike_c
+  FROM forecast_hour
+),
+trimmed_hours AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY day_pos DESC, hour_pos DESC) AS rn FROM flat_hours
+  ) WHERE rn > 1
+)"""
