@@ -28,38 +28,45 @@ _ROUND_SCHEMA = ("series_id string, iteration int, fit_loss double, validation_l
                  "n_fit long, n_validate long, coef array<double>")
 
 
-def _design(lags: pd.Series) -> np.ndarray:
-    x = np.vstack(lags.to_numpy())
-    return np.hstack([np.ones((x.shape[0], 1)), x])
+def _partials_fn():
+    """Map-side reducer: Arrow batches of windows to partial sufficient statistics.
 
-
-def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        rows = []
-        for (sid, role), g in pdf.groupby(["series_id", "role"], sort=False):
-            x = _design(g["lags"])
-            y = g["target"].to_numpy(dtype=float)
-            rows.append((sid, role, len(y), float(y @ y), (x.T @ x).ravel().tolist(),
-                         (x.T @ y).tolist()))
-        yield pd.DataFrame(rows, columns=["series_id", "role", "n", "yty", "xtx", "xty"])
+    Built as a closure over numpy and pandas only, so it ships to Python
+    workers by value and needs nothing else installed there.
+    """
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            rows = []
+            for (sid, role), g in pdf.groupby(["series_id", "role"], sort=False):
+                lags = np.vstack(g["lags"].to_numpy())
+                x = np.hstack([np.ones((lags.shape[0], 1)), lags])
+                y = g["target"].to_numpy(dtype=float)
+                rows.append((sid, role, len(y), float(y @ y), (x.T @ x).ravel().tolist(),
+                             (x.T @ y).tolist()))
+            yield pd.DataFrame(rows, columns=["series_id", "role", "n", "yty", "xtx", "xty"])
+    return partials
 
 
 def sufficient_statistics(windows: DataFrame) -> DataFrame:
     """Per-batch partial X'X, X'y, y'y and n for each series and role ('fit'/'validate')."""
     return (windows.select("series_id", "role", "lags", "target")
-            .mapInPandas(_partials, _PARTIAL_SCHEMA))
+            .mapInPandas(_partials_fn(), _PARTIAL_SCHEMA))
 
 
-def _mse(stats, beta):
-    n, yty, a, b = stats
-    if n == 0:
-        return float("nan")
-    return float((yty - 2.0 * beta @ b + beta @ a @ beta) / n)
+def _solver_fn(rounds: int, ridge: float):
+    """Per-series solver: sums a series' partials and runs conjugate-gradient rounds.
 
+    Conjugate gradient minimises the squared error over a growing subspace,
+    so the training loss never rises from one round to the next.
+    """
+    def mse(stats, beta):
+        n, yty, a, b = stats
+        if n == 0:
+            return float("nan")
+        return float((yty - 2.0 * beta @ b + beta @ a @ beta) / n)
 
-def _solve(rounds: int):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         sid = pdf["series_id"].iloc[0]
         dim = int(round(np.sqrt(len(pdf["xtx"].iloc[0]))))
@@ -76,8 +83,7 @@ def _solve(rounds: int):
         beta = np.zeros(dim)
         rows = []
         if n_fit > 0:
-            lam = RIDGE * max(np.trace(a_fit) / dim, 1.0)
-            a_reg = a_fit + lam * np.eye(dim)
+            a_reg = a_fit + ridge * max(np.trace(a_fit) / dim, 1.0) * np.eye(dim)
             r = b_fit - a_reg @ beta
             p = r.copy()
             rs = r @ r
@@ -90,7 +96,7 @@ def _solve(rounds: int):
                     rs_new = r @ r
                     p = r + (rs_new / rs) * p
                     rs = rs_new
-                rows.append((sid, i, _mse(stats["fit"], beta), _mse(stats["validate"], beta),
+                rows.append((sid, i, mse(stats["fit"], beta), mse(stats["validate"], beta),
                              n_fit, stats["validate"][0], beta.tolist()))
         return pd.DataFrame(rows, columns=["series_id", "iteration", "fit_loss", "validation_loss",
                                            "n_fit", "n_validate", "coef"])
@@ -105,7 +111,7 @@ def train_rounds(windows: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     get no model.
     """
     partials = sufficient_statistics(windows)
-    return partials.groupBy("series_id").applyInPandas(_solve(rounds), _ROUND_SCHEMA)
+    return partials.groupBy("series_id").applyInPandas(_solver_fn(rounds, RIDGE), _ROUND_SCHEMA)
 
 
 def final_models(rounds_df: DataFrame) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeolus.sources.sinks import VERBATIM_CSV
+
 LISTING_COLUMNS = ("path", "modified_at", "length", "content")
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def listing_from_binary_files(files: DataFrame, key_root: str | None = None) -> DataFrame:
@@ -67,9 +71,11 @@ def read_landed_json(spark: SparkSession, out: str) -> DataFrame:
 def write_extract(df: DataFrame, out: str, run_id: str) -> None:
     """Append an extract as CSV with a header of real column names under ``out/run_id=<run_id>/``."""
     (df.withColumn("run_id", F.lit(run_id))
-     .write.mode("append").partitionBy("run_id").option("header", True).csv(out))
+     .write.mode("append").partitionBy("run_id").options(**VERBATIM_CSV)
+     .option("header", True).csv(out))
 
 
 def read_extract(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """An extract folder read back with its header, a declared schema and the run partition."""
-    return (spark.read.option("header", True).schema(f"{schema}, run_id string").csv(out))
+    return (spark.read.option("header", True).options(**VERBATIM_CSV)
+            .schema(f"{schema}, run_id string").csv(out))
