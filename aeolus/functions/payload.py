@@ -33,6 +33,22 @@ def _field(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
+def json_kind(value: Column) -> Column:
+    """JSON type name of a VARIANT value ('STRING', 'BIGINT', 'DECIMAL(4,1)', ...)."""
+    return F.schema_of_variant(value)
+
+
+def string_of_kind(value: Column, kind: Column) -> Column:
+    """The value as text when its JSON type is string, else NULL."""
+    return F.when(kind == "STRING", F.variant_get(value, "$", "string"))
+
+
+def number_of_kind(value: Column, kind: Column) -> Column:
+    """The value as DOUBLE when its JSON type is a number, else NULL."""
+    is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+    return F.when(is_number, F.variant_get(value, "$", "double"))
+
+
 def string_field(doc: Column, name: str) -> Column:
     """A JSON string field verbatim; NULL if absent, null or of another JSON type."""
     v = _field(doc, name)

@@ -17,18 +17,25 @@ from aeolus.functions.timetext import parse_reading_time
 
 KEYS = ("series_id",)
 SPLIT_CUTOFF = "2019-05-31 00:00:00"
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH_DAY = "1970-01-01"
 
 
 def hour_index(ts="hour_start") -> Column:
-    """Whole hours since 1970-01-01 00:00 of a zone-less timestamp."""
+    """Whole hours since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the date and the hour of day, which are zone-free for
+    ``TIMESTAMP_NTZ``; interval arithmetic would consult the session zone.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("HOUR", F.expr(_EPOCH), c)
+    days = F.datediff(c.cast("date"), F.lit(_EPOCH_DAY).cast("date")).cast("long")
+    return days * 24 + F.hour(c).cast("long")
 
 
 def hour_start_of(index: Column) -> Column:
     """Zone-less start of the hour with the given index."""
-    return F.expr(_EPOCH) + F.make_dt_interval(F.lit(0), index, F.lit(0), F.lit(0))
+    day = F.date_add(F.lit(_EPOCH_DAY).cast("date"), F.floor(index / 24).cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.pmod(index, F.lit(24)).cast("int"), F.lit(0), F.lit(0))
 
 
 # --- reading and typing -----------------------------------------------------
@@ -82,9 +89,10 @@ def fill_missing_hours(hourly: DataFrame, keys=KEYS, fill: float = 0.0) -> DataF
     over the shuffle however long a series is.
     """
     keys = list(keys)
-    bounds = hourly.groupBy(*keys).agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR")))
-                         .alias("hour_start"))
+    h = hour_index(F.col("hour_start"))
+    bounds = hourly.groupBy(*keys).agg(F.min(h).alias("_lo"), F.max(h).alias("_hi"))
+    grid = (bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_h"))
+            .select(*keys, hour_start_of(F.col("_h")).alias("hour_start")))
     return (grid.join(hourly, [*keys, "hour_start"], "left")
             .select(*keys, "hour_start",
                     F.coalesce("load_sum", F.lit(float(fill))).alias("load_sum"),

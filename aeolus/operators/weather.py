@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeolus.functions.payload import json_document, number_field, string_field
+from aeolus.functions.payload import json_document, json_kind, number_of_kind, string_of_kind
 from aeolus.functions.timetext import day_of_year, observation_date
 
 # The six fields a weather message declares, in order, with their types.
@@ -23,19 +23,27 @@ WEATHER_SCHEMA = ", ".join(f"{n} {t}" for n, t in WEATHER_FIELDS)
 FEATURE_FIELDS = ("wa_c", "tempt_c", "wind_speed")
 
 
-def weather_columns(payload="value") -> list[Column]:
-    """The six declared fields of a UTF-8 JSON payload, each NULL on its own when wrong."""
-    doc = json_document(payload)
-    cols = []
-    for name, kind in WEATHER_FIELDS:
-        field = string_field(doc, name) if kind == "string" else number_field(doc, name)
-        cols.append(field.alias(name))
-    return cols
-
-
 def parse_weather(messages: DataFrame, keep=("msg_offset",), payload="value") -> DataFrame:
-    """One row per record: the ``keep`` columns followed by the six parsed fields."""
-    return messages.select(*keep, *weather_columns(payload))
+    """One row per record: the ``keep`` columns followed by the six parsed fields.
+
+    The payload is parsed once, each field is extracted once and its JSON
+    type read once, in separate projections; since every step is referenced
+    twice by the next, Catalyst keeps them as columns instead of inlining
+    (and re-running) the parse per field.
+    """
+    keep = list(keep)
+    names = [n for n, _ in WEATHER_FIELDS]
+    docs = messages.select(*keep, json_document(payload).alias("_doc"))
+    fields = docs.select(*keep, *[F.try_variant_get("_doc", f"$.{n}", "variant").alias(f"_v_{n}")
+                                  for n in names])
+    kinds = fields.select(*keep, *[F.col(f"_v_{n}") for n in names],
+                          *[json_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names])
+    typed = []
+    for name, kind in WEATHER_FIELDS:
+        v, k = F.col(f"_v_{name}"), F.col(f"_k_{name}")
+        col = string_of_kind(v, k) if kind == "string" else number_of_kind(v, k)
+        typed.append(col.alias(name))
+    return kinds.select(*keep, *typed)
 
 
 def weather_features(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
@@ -72,8 +80,8 @@ def reject_reason(day_col="day_of_year") -> Column:
 
 def weather_rejects(messages: DataFrame) -> DataFrame:
     """Records that cannot be scored, with the first disqualifying reason and raw bytes."""
-    parsed = messages.select("msg_offset", "msg_ts", F.col("value").alias("payload"),
-                             *weather_columns("value"))
+    parsed = parse_weather(messages.withColumn("payload", F.col("value")),
+                           keep=("msg_offset", "msg_ts", "payload"))
     parsed = parsed.withColumn("day_of_year", day_of_year("datetime"))
     return (parsed.withColumn("reason", reject_reason())
             .where(F.col("reason").isNotNull())
