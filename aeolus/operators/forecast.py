@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeolus.operators.frames import computed_once
 from aeolus.functions.payload import is_json_object, json_document, string_field, utf8_text
 
 # The hourly measures copied from each forecast hour, with their types.
@@ -69,9 +70,9 @@ def parsed_documents(listing: DataFrame) -> DataFrame:
     """Valid '.json' documents parsed with the declared schema (``path`` and ``d`` kept)."""
     text = utf8_text("content")
     valid = is_json_object(F.try_parse_json(text))
-    return (listing.where(is_document_path())
-            .select("path", F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d"))
-            .where(F.col("d").isNotNull()))
+    docs = (listing.where(is_document_path())
+            .select("path", F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d")))
+    return computed_once(docs).where(F.col("d").isNotNull())
 
 
 def _days(d="d") -> Column:
@@ -89,12 +90,13 @@ def _last_listed_hour(d="d") -> tuple[Column, Column]:
     return last_day, last_hour
 
 
-def flatten_documents(docs: DataFrame, drop_last: bool = False) -> DataFrame:
+def flatten_documents(docs: DataFrame, drop_last: bool = False, carry=()) -> DataFrame:
     """One row per hour of each non-NULL day, in document order, with 0-based positions.
 
-    ``drop_last`` removes each document's last listed hour (not each day's).
+    ``drop_last`` removes each document's last listed hour (not each day's);
+    ``carry`` names document-level columns copied onto every hour.
     """
-    cols = [F.col("path")]
+    cols = [F.col("path"), *[F.col(c) for c in carry]]
     if drop_last:
         last_day, last_hour = _last_listed_hour()
         docs = docs.withColumn("_last_day", last_day).withColumn("_last_hour", last_hour)
@@ -105,7 +107,7 @@ def flatten_documents(docs: DataFrame, drop_last: bool = False) -> DataFrame:
     if drop_last:
         is_last = (F.col("day_pos") == F.col("_last_day")) & (F.col("hour_pos") == F.col("_last_hour"))
         hours = hours.where(~F.coalesce(is_last, F.lit(False)))
-    return hours.select("path", F.col("day_pos").cast("int"), F.col("hour_pos").cast("int"),
+    return hours.select("path", *carry, F.col("day_pos").cast("int"), F.col("hour_pos").cast("int"),
                         *[F.col(f"h.{n}").alias(n) for n, _ in HOUR_FIELDS])
 
 
@@ -145,12 +147,9 @@ def read_documents(listing: DataFrame) -> DataFrame:
 
 def located_wind_hours(listing: DataFrame) -> DataFrame:
     """Trimmed wind rows tagged with the document's ``location.name``."""
-    docs = parsed_documents(listing)
-    names = docs.select("path", F.col("d.location.name").alias("location_name"))
-    hourly = flatten_documents(docs, drop_last=True)
-    # A document's hours stay with their path; the name comes from the same
-    # parse, joined back on the unique path of the (small) document table.
-    return wind_hours(hourly).join(names, "path")
+    docs = parsed_documents(listing).withColumn("location_name", F.col("d.location.name"))
+    hourly = flatten_documents(docs, drop_last=True, carry=("location_name",))
+    return wind_hours(hourly, keep=(*POSITION_COLUMNS, "location_name"))
 
 
 def dedupe_by_time(located: DataFrame) -> DataFrame:

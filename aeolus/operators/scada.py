@@ -107,3 +107,21 @@ def scada_quality(history: DataFrame) -> DataFrame:
         *[F.col(c).cast("bigint").alias(c) for c in
           ("n_rows", "n_repeated", "n_null_label", "n_negative_power", "n_incomplete")],
         "first_time", "last_time")
+
+
+def power_curve(history: DataFrame, bin_width: float = 0.5) -> DataFrame:
+    """Empirical power curve per turbine: clamped power per wind-speed bin.
+
+    Rows need a wind speed and a power label.  Bins are ``[k*w, (k+1)*w)``
+    labelled by their lower edge.  All statistics are algebraic, so a turbine
+    with most of the history is pre-aggregated in every map task.
+    """
+    rows = history.where(F.col("wind_speed").isNotNull() & F.col("p_avg").isNotNull())
+    lower = (F.floor(F.col("wind_speed") / bin_width) * bin_width).alias("wind_bin")
+    p = clamp_power("p_avg")
+    return (rows.groupBy("turbine_id", lower)
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg(p).alias("mean_power"),
+                 F.stddev_pop(p).alias("sd_power"),
+                 F.min(p).alias("min_power"),
+                 F.max(p).alias("max_power")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aeolus.functions.payload import json_document, json_kind, number_of_kind, string_of_kind
 from aeolus.functions.timetext import day_of_year, observation_date
+from aeolus.operators.frames import computed_once
 
 # The six fields a weather message declares, in order, with their types.
 WEATHER_FIELDS = (
@@ -43,7 +44,7 @@ def parse_weather(messages: DataFrame, keep=("msg_offset",), payload="value") ->
         v, k = F.col(f"_v_{name}"), F.col(f"_k_{name}")
         col = string_of_kind(v, k) if kind == "string" else number_of_kind(v, k)
         typed.append(col.alias(name))
-    return kinds.select(*keep, *typed)
+    return computed_once(kinds.select(*keep, *typed))
 
 
 def weather_features(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
@@ -52,7 +53,7 @@ def weather_features(messages: DataFrame, keep=("msg_offset",)) -> DataFrame:
     cols = [c for c in parsed.columns if c != "datetime"]
     pos = cols.index("name") + 1
     cols.insert(pos, day_of_year("datetime").alias("day_of_year"))
-    return parsed.select(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return computed_once(parsed.select(*[F.col(c) if isinstance(c, str) else c for c in cols]))
 
 
 def scorable(df: DataFrame) -> Column:
@@ -82,7 +83,7 @@ def weather_rejects(messages: DataFrame) -> DataFrame:
     """Records that cannot be scored, with the first disqualifying reason and raw bytes."""
     parsed = parse_weather(messages.withColumn("payload", F.col("value")),
                            keep=("msg_offset", "msg_ts", "payload"))
-    parsed = parsed.withColumn("day_of_year", day_of_year("datetime"))
+    parsed = computed_once(parsed.withColumn("day_of_year", day_of_year("datetime")))
     return (parsed.withColumn("reason", reject_reason())
             .where(F.col("reason").isNotNull())
             .select("msg_offset", "msg_ts", "reason", "payload"))
@@ -114,7 +115,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def with_date(df: DataFrame, text_col="datetime", out="date1") -> DataFrame:
-    return df.withColumn(out, observation_date(text_col))
+    """Add the local date of the time text, computed once however often it is filtered on."""
+    return computed_once(df.withColumn(out, observation_date(text_col)))
 
 
 def from_date(df: DataFrame, as_of: dt.date | str | None = None,
@@ -167,7 +169,7 @@ def daily_site_power(scored: DataFrame) -> DataFrame:
     datetime, wind_speed`` and ``active_power`` (NULL where nothing was
     predicted).  Groups compare texts exactly.
     """
-    rows = (scored.withColumn("date1", observation_date("datetime"))
+    rows = (with_date(scored)
             .where(F.col("country").isNotNull() & F.col("name").isNotNull()
                    & F.col("date1").isNotNull()))
     power = F.when(F.col("wind_speed").isNotNull(), F.col("active_power"))

@@ -79,3 +79,17 @@ SELECT t.turbine_id, count(*) AS n_rows, count(*) - d.n_distinct AS n_repeated,
   min(date_time) AS first_time, max(date_time) AS last_time
 FROM turbine_scada t JOIN distinct_rows d USING (turbine_id)
 GROUP BY t.turbine_id, d.n_distinct"""
+
+
+def power_curve_by_turbine(spark: SparkSession, tables_dir: str, bin_width: float = 0.5) -> DataFrame:
+    """Per turbine and 0.5 m/s wind-speed bin: readings and clamped power mean, spread and range."""
+    return ops.power_curve(_history(spark, tables_dir), bin_width)
+
+
+POWER_CURVE_BY_TURBINE_SQL = """SELECT turbine_id, floor(wind_speed / 0.5) * 0.5 AS wind_bin, count(*) AS n,
+  avg(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS mean_power,
+  stddev_pop(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS sd_power,
+  min(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS min_power,
+  max(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS max_power
+FROM turbine_scada WHERE wind_speed IS NOT NULL AND p_avg IS NOT NULL
+GROUP BY 1, 2"""
