@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeolus.operators.frames import join_per_key
+
 ROUNDS = 25          # training rounds; the original networks trained 25 epochs
 RIDGE = 1e-8         # relative ridge term that keeps the normal equations well posed
 
@@ -129,7 +131,7 @@ def predict(lags: Column, coef: Column) -> Column:
 
 def score_windows(windows: DataFrame, models: DataFrame, out="predicted_z") -> DataFrame:
     """Windows scored one step ahead from their observed lags; never fed back."""
-    return (windows.join(models, "series_id", "left")
+    return (join_per_key(windows, models, "series_id", "left")
             .withColumn(out, predict(F.col("lags"), F.col("coef")))
             .drop("coef"))
 

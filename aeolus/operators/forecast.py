@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeolus.operators.frames import computed_once
+from aeolus.operators.frames import computed_once, join_per_key
 from aeolus.functions.payload import is_json_object, json_document, string_field, utf8_text
 
 # The hourly measures copied from each forecast hour, with their types.
@@ -182,7 +182,7 @@ def file_audit(listing: DataFrame) -> DataFrame:
         F.when(is_document_path() & valid, hour_count_of(parsed)).cast("int").alias("n_hours"))
     first = (files.groupBy("digest", "length")
              .agg(F.min(F.struct("modified_at", "path"))["path"].alias("first_path")))
-    return (files.join(first, ["digest", "length"], "left")
+    return (join_per_key(files, first, ["digest", "length"], "left")
             .select("path", "status", "n_hours",
                     F.when(F.col("first_path") != F.col("path"), F.col("first_path")).alias("duplicate_of"),
                     "length"))

@@ -17,3 +17,34 @@ def computed_once(df: DataFrame) -> DataFrame:
     runs inside whole-stage code generation and adds no shuffle.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+# Largest per-key statistics table (rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and continue from there.
+
+    Reliable checkpoints live on the shared storage named by
+    ``spark.checkpoint.dir``, so a lost executor does not force recomputing
+    the upstream plan.
+    """
+    from aeolus.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def join_per_key(rows: DataFrame, stats: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a per-key statistics table (a scaler, bounds, fences, models) to many rows.
+
+    The statistics are materialised once and counted; when they are at most
+    ``max_rows`` rows they are broadcast, so the many rows are never shuffled
+    by key (a key holding a third of the rows would otherwise land in one
+    task).  Beyond the bound the join is an ordinary shuffle join, whose
+    skewed partitions adaptive execution splits.
+    """
+    stats = cut_lineage(stats)
+    small = stats.count() <= max_rows
+    return rows.join(F.broadcast(stats) if small else stats, on, how)

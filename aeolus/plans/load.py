@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aeolus.ml import load_forecaster as lf
 from aeolus.operators import timeseries as ts
+from aeolus.operators.frames import cut_lineage
 from aeolus.plans.sqltext import reading_time_sql
 from aeolus.session import scratch_dir
 from aeolus.sources.tables import read_table
@@ -95,13 +96,13 @@ def prepare(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF,
             n_lags: int = 24, persist: bool = False) -> LoadModelInputs:
     """Split, resample, fill, scale and window every series.
 
-    With ``persist`` the filled hours and the windows, each read several
-    times downstream, are kept (memory, spilling to disk).
+    The gap-filled hourly sums feed both the scaler and the z-scores, so they
+    are materialised once in the checkpoint folder (a small table next to
+    the readings).  With ``persist`` the windows, read several times by
+    training and scoring, are kept too (memory, spilling to disk).
     """
     split = ts.split_by_time(_series(spark, tables_dir), cutoff)
-    hours = ts.filled_split_hours(split)
-    if persist:
-        hours = hours.persist(StorageLevel.MEMORY_AND_DISK)
+    hours = cut_lineage(ts.filled_split_hours(split))
     scaler = ts.fit_scaler(hours.where(F.col("split") == "train"))
     scaled = ts.standardize(hours.drop("n_readings"), scaler)
     windows = ts.lag_windows(scaled, n=n_lags)
@@ -234,7 +235,6 @@ def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = No
     timeline = ts.fill_missing_hours(ts.hourly_sum(_series(spark, tables_dir)))
     ts.align_forecast(timeline, predictions.withColumnRenamed("start", "hour_start")) \
         .write.mode("overwrite").parquet(f"{out}/timeline")
-    t.inputs.hours.unpersist()
     t.inputs.windows.unpersist()
     t.rounds.unpersist()
     return predictions
