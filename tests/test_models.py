@@ -103,3 +103,15 @@ def test_forecaster_on_a_periodic_series(spark):
     stats = mw.agg(F.sqrt(F.avg((F.col("predicted_z") - F.col("target")) ** 2)).alias("rmse"),
                    F.sqrt(F.avg((F.col("mean") - F.col("target")) ** 2)).alias("base")).first()
     assert stats["rmse"] < 0.1 * stats["base"]
+
+
+def test_site_report_from_model_predictions(spark, trained, sf001):
+    import datetime as dt
+
+    from aeolus.plans import report
+    rows = report.site_power_report(spark, sf001, as_of="2024-06-01",
+                                    model_path=f"{trained.path}/model").collect()
+    dates = [r["date1"] for r in rows]
+    assert rows and dates == sorted(dates) and min(dates) >= dt.date(2024, 6, 1)
+    top = trained.split_rows.where(F.col("split") == "train").agg(F.max("label")).first()[0]
+    assert all(0 <= r["active_power"] <= top for r in rows)
