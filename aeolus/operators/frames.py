@@ -48,3 +48,19 @@ def join_per_key(rows: DataFrame, stats: DataFrame, on, how: str = "inner",
     stats = cut_lineage(stats)
     small = stats.count() <= max_rows
     return rows.join(F.broadcast(stats) if small else stats, on, how)
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the session has cores.
+
+    A small table stored as one row group is read by one task, so per-row
+    parsing would run on a single core.  Below the default parallelism the
+    rows are redistributed round-robin (a small shuffle; Spark sorts each
+    task's rows first, so a retried task places them identically, and the
+    columns later dropped are still pruned from the scan); a large input,
+    already split into at least that many partitions, is returned as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeolus.operators.frames import spread_narrow_scan
+
 TABLES = ("sites", "turbine_scada", "weather_messages", "forecast_files", "load_readings")
 
 
@@ -11,9 +13,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Scan one table; Catalyst prunes columns and pushes filters into the scan.
+
+    With ``spread``, a table read by fewer tasks than the session has cores
+    is rebalanced so that per-row work uses them all.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_narrow_scan(df) if spread else df
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=TABLES) -> None:
