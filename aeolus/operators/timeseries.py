@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeolus.functions.timetext import parse_reading_time
-from aeolus.operators.frames import join_per_key
+from aeolus.operators.frames import cut_lineage, join_per_key
 
 KEYS = ("series_id",)
 SPLIT_CUTOFF = "2019-05-31 00:00:00"
@@ -125,6 +125,8 @@ def box_stats(values: DataFrame, group_cols, value_col="load_sum",
     whisker pass, so no group is ever collected into one row.
     """
     group_cols = list(group_cols)
+    # The values feed two passes (quartiles, then whiskers); materialise them once.
+    values = cut_lineage(values.select(*group_cols, value_col))
     ps = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     v = F.col(value_col)
     q = (F.percentile_approx(v, ps, accuracy) if accuracy else F.percentile(v, ps))
