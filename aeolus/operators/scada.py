@@ -114,14 +114,16 @@ def power_curve(history: DataFrame, bin_width: float = 0.5) -> DataFrame:
 
     Rows need a wind speed and a power label.  Bins are ``[k*w, (k+1)*w)``
     labelled by their lower edge.  All statistics are algebraic, so a turbine
-    with most of the history is pre-aggregated in every map task.
+    with most of the history is pre-aggregated in every map task.  Mean and
+    spread are reported to 6 decimals (a milliwatt), so that the order in
+    which partial sums meet cannot change the reported figure.
     """
     rows = history.where(F.col("wind_speed").isNotNull() & F.col("p_avg").isNotNull())
     lower = (F.floor(F.col("wind_speed") / bin_width) * bin_width).alias("wind_bin")
     p = clamp_power("p_avg")
     return (rows.groupBy("turbine_id", lower)
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.avg(p).alias("mean_power"),
-                 F.stddev_pop(p).alias("sd_power"),
+                 F.round(F.avg(p), 6).alias("mean_power"),
+                 F.round(F.stddev_pop(p), 6).alias("sd_power"),
                  F.min(p).alias("min_power"),
                  F.max(p).alias("max_power")))

@@ -87,8 +87,8 @@ def power_curve_by_turbine(spark: SparkSession, tables_dir: str, bin_width: floa
 
 
 POWER_CURVE_BY_TURBINE_SQL = """SELECT turbine_id, floor(wind_speed / 0.5) * 0.5 AS wind_bin, count(*) AS n,
-  avg(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS mean_power,
-  stddev_pop(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS sd_power,
+  round(avg(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END), 6) AS mean_power,
+  round(stddev_pop(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END), 6) AS sd_power,
   min(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS min_power,
   max(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS max_power
 FROM turbine_scada WHERE wind_speed IS NOT NULL AND p_avg IS NOT NULL
