@@ -149,6 +149,7 @@ class TrainedForecaster:
 
 def train_forecaster(spark: SparkSession, tables_dir: str, rounds: int = lf.ROUNDS,
                      fraction: float = 0.1, cutoff: str = CUTOFF) -> TrainedForecaster:
+    """Prepare every series, mark the validation tail, and train the per-series models."""
     inputs = prepare(spark, tables_dir, cutoff, persist=True)
     roles = ts.validation_tail(inputs.windows.where(F.col("split") == "train"), fraction=fraction)
     history = lf.train_rounds(roles, rounds).persist(StorageLevel.MEMORY_AND_DISK)
