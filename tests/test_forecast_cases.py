@@ -75,3 +75,28 @@ def test_decode_keeps_apostrophes_and_rejects_pseudo_json(spark):
     assert got["a"] == (True, '{"name": "King\'s"}')
     assert got["b"][0] and json.loads(got["b"][1]) == {"a": [1, 2]} and "\n" not in got["b"][1]
     assert got["c"] == (False, None) and got["d"] == (False, None)
+
+
+def test_batch_extract_writes_every_output_and_keeps_earlier_runs(spark):
+    import os
+    import tempfile
+
+    from aeolus.plans.forecast import run_forecast_extract
+    from aeolus.sources.files import read_extract
+    body = _doc([_day("2024-01-01", 24), _day("2024-01-02", 24)])
+    # Made-up landed files: one document, one cut-off body, one file of another type.
+    listing = _listing(spark, [("in/a.json", body), ("in/b.json", body[:40]), ("in/c.csv", b"x,y\n")])
+    out = tempfile.mkdtemp(prefix="etl-")
+    first = run_forecast_extract(listing, out, "r1")
+    run_forecast_extract(listing, out, "r2")
+    assert first.count() == 47
+    wind = read_extract(spark, f"{out}/wind", "time string, wind_kph double, wind_degree int, temp_c double")
+    heat = read_extract(spark, f"{out}/heat", "time string, windchill_c double, heatindex_c double, feelslike_c double")
+    assert wind.where("run_id = 'r1'").count() == 47 and wind.where("run_id = 'r2'").count() == 47
+    assert heat.where("run_id = 'r1'").count() == 47
+    csv = [os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/heat") for f in fs if f.endswith(".csv")]
+    assert open(csv[0]).readline().strip() == "time,windchill_c,heatindex_c,feelslike_c"
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert {r["path"] for r in rejects.collect()} == {"in/b.json"}
+    audit = {r["path"]: r["status"] for r in spark.read.parquet(f"{out}/audit/run_id=r1").collect()}
+    assert audit == {"in/a.json": "read", "in/b.json": "rejected", "in/c.csv": "skipped"}
