@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aeolus.operators.frames import join_per_key
 
-ROUNDS = 25          # training rounds; the original networks trained 25 epochs
+ROUNDS = 25          # conjugate-gradient rounds per series
 RIDGE = 1e-8         # relative ridge term that keeps the normal equations well posed
 
 _PARTIAL_SCHEMA = ("series_id string, role string, n long, yty double, "

@@ -130,8 +130,8 @@ def join_weather_power(weather: DataFrame, predictions: DataFrame,
                        keys=("datetime",)) -> DataFrame:
     """Inner equi-join of weather rows to predicted power on ``keys`` (exact text).
 
-    With the time-only default, k sites reporting at one time give k*k rows,
-    as in the original report; pass ``("name", "datetime")`` for the per-site join.
+    With the time-only default, k sites reporting at one time give k*k rows;
+    pass ``("name", "datetime")`` for the per-site join.
     Skewed keys are split at runtime by adaptive skew-join handling.
     """
     w = weather.select(*keys,

@@ -124,7 +124,7 @@ def land_raw_json(spark: SparkSession, tables_dir: str, out: str | None = None,
     return files.read_landed_json(spark, out).where(F.col("run_id") == run_id)
 
 
-# --- reference statements -------------------------------------------------------
+# --- equivalent SQL statements --------------------------------------------------
 
 DECODE_RESPONSE_SQL = f"""WITH {FORECAST_HOURS_CTE}
 SELECT path, ok AS valid, CASE WHEN ok THEN regexp_replace(txt, '[\\r\\n]+', ' ', 'g') END AS doc

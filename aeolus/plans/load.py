@@ -241,7 +241,7 @@ def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = No
     return predictions
 
 
-# --- reference statements ------------------------------------------------------------
+# --- equivalent SQL statements -------------------------------------------------------
 
 _START = reading_time_sql("start")
 _END = reading_time_sql('"end"')

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the jobs.
+"""SQL fragments shared by the equivalent SQL statements of the jobs.
 
 The statements are written in a SQL dialect with JSON functions
 (``json_valid``, ``json_type``) and ``try``; they state what a job returns,
