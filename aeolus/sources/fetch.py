@@ -41,3 +41,29 @@ def fetch_forecasts(locations: DataFrame, transport: Callable[[str], bytes], ret
     if partitions:
         df = df.repartition(partitions)
     return df.mapInPandas(_fetcher(transport, retries), RESPONSE_SCHEMA)
+
+
+def fetch_and_land(locations: DataFrame, transport: Callable[[str], bytes], out: str,
+                   run_id: str, retries: int = 3, partitions: int | None = None) -> DataFrame:
+    """Fetch each location's forecast and land the valid bodies as raw JSON lines.
+
+    Responses are written once, to ``out/responses/run_id=<run_id>`` (Parquet:
+    location, body, error, attempts), before anything else reads them, so a
+    retried task cannot make the landed documents disagree with what was
+    fetched.  Valid UTF-8 JSON objects are then landed one per line under
+    ``out/landed``; failed fetches and invalid bodies stay in the responses
+    table.  Returns the responses with a ``valid`` flag.
+    """
+    from pyspark.sql import functions as F
+
+    from aeolus.operators.forecast import decode_responses
+    from aeolus.sources.files import land_raw_json
+
+    spark = locations.sparkSession
+    part = f"{out}/responses/run_id={run_id}"
+    fetch_forecasts(locations, transport, retries, partitions).write.mode("append").parquet(part)
+    responses = spark.read.parquet(part)
+    decoded = decode_responses(responses.withColumnRenamed("location", "path"), body="body")
+    land_raw_json(decoded.where(F.col("valid")), f"{out}/landed", run_id)
+    return responses.join(decoded.withColumnRenamed("path", "location").select("location", "valid"),
+                          "location")

@@ -19,3 +19,28 @@ def test_retries_then_reports_errors(spark):
     assert got["ok"]["body"] == b'{"location": {"name": "ok"}}' and got["ok"]["attempts"] == 4
     assert got["down"]["body"] is None and got["down"]["attempts"] == 4
     assert "ConnectionError" in got["down"]["error"]
+
+
+def test_fetch_and_land_keeps_failures_aside(spark, tmp_path):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from aeolus.sources.fetch import fetch_and_land
+    from aeolus.sources.files import read_landed_json
+
+    # Made-up service: one good document, one non-JSON body, one location that never answers.
+    def transport(location):
+        if location == "down":
+            raise TimeoutError("no answer")
+        if location == "junk":
+            return b"<html>busy</html>"
+        return json.dumps({"location": {"name": location}, "forecast": {"forecastday": []}}).encode()
+
+    locations = spark.createDataFrame([("VZ4",), ("junk",), ("down",)], "location string")
+    out = str(tmp_path)
+    got = {r["location"]: (r["valid"], r["error"] is None) for r in
+           fetch_and_land(locations, transport, out, "r1", retries=1).collect()}
+    assert got == {"VZ4": (True, True), "junk": (False, True), "down": (False, False)}
+    landed = read_landed_json(spark, f"{out}/landed").where(F.col("run_id") == "r1").collect()
+    assert [json.loads(r["line"])["location"]["name"] for r in landed] == ["VZ4"]
