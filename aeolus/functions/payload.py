@@ -53,11 +53,3 @@ def string_field(doc: Column, name: str) -> Column:
     """A JSON string field verbatim; NULL if absent, null or of another JSON type."""
     v = _field(doc, name)
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def number_field(doc: Column, name: str) -> Column:
-    """A JSON number field as DOUBLE; NULL if absent, null, quoted or of another type."""
-    v = _field(doc, name)
-    kind = F.schema_of_variant(v)
-    is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
-    return F.when(is_number, F.variant_get(v, "$", "double"))
