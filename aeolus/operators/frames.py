@@ -19,8 +19,10 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-# Largest per-key statistics table (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest per-key statistics table (rows) that is broadcast to every task.  The
+# tables joined this way hold a key and a few numbers per row (under 100 bytes),
+# so the bound keeps a broadcast within about 20 MB; wider rows pass a lower bound.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
