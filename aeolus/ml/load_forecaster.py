@@ -130,7 +130,11 @@ def predict(lags: Column, coef: Column) -> Column:
 
 
 def score_windows(windows: DataFrame, models: DataFrame, out="predicted_z") -> DataFrame:
-    """Windows scored one step ahead from their observed lags; never fed back."""
+    """Windows scored one step ahead from their observed lags; never fed back.
+
+    ``models`` holds ``series_id, coef`` and may carry other per-series
+    columns (such as the scaler), which are kept.
+    """
     # A model row carries 25 weights (about 250 bytes): at most 100,000 are broadcast.
     return (join_per_key(windows, models, "series_id", "left", max_rows=100_000)
             .withColumn(out, predict(F.col("lags"), F.col("coef")))

@@ -226,11 +226,14 @@ def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = No
         .write.mode("overwrite").parquet(f"{out}/models")
     models = spark.read.parquet(f"{out}/models")
     test = t.inputs.windows.where(F.col("split") == "test")
-    scored = lf.score_windows(test, models.select("series_id", "coef"))
-    mw = ts.destandardize(scored, models.select("series_id", "mean", "scale"),
-                          cols=("target", "predicted_z"))
-    mw.select("series_id", F.col("hour_start").alias("start"), F.col("target").alias("actual"),
-              F.col("predicted_z").alias("predicted")) \
+    # One per-series join brings the weights and the scaler together.
+    scored = lf.score_windows(test, models.select("series_id", "coef", "mean", "scale"))
+
+    def mw(c):
+        return F.col(c) * F.col("scale") + F.col("mean")
+
+    scored.select("series_id", F.col("hour_start").alias("start"), mw("target").alias("actual"),
+                  mw("predicted_z").alias("predicted")) \
         .write.mode("overwrite").parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     timeline = ts.fill_missing_hours(ts.hourly_sum(_series(spark, tables_dir)))

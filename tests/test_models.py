@@ -115,3 +115,17 @@ def test_site_report_from_model_predictions(spark, trained, sf001):
     assert rows and dates == sorted(dates) and min(dates) >= dt.date(2024, 6, 1)
     top = trained.split_rows.where(F.col("split") == "train").agg(F.max("label")).first()[0]
     assert all(0 <= r["active_power"] <= top for r in rows)
+
+
+def test_load_job_predictions_equal_next_hour_forecasts(spark, sf001):
+    from aeolus.plans import load
+    run = load.load_forecast_run(spark, sf001)
+    nh = (load.forecast_next_hour(spark, sf001).where(F.col("split") == "test")
+          .withColumnRenamed("hour_start", "start").withColumnRenamed("predicted", "p2")
+          .withColumnRenamed("actual", "a2"))
+    joined = run.join(nh, ["series_id", "start"], "full_outer")
+    assert joined.where(F.col("predicted").isNull() | F.col("p2").isNull()).count() == 0
+    assert joined.where((F.abs(F.col("predicted") - F.col("p2")) > 1e-6)
+                        | (F.abs(F.col("actual") - F.col("a2")) > 1e-6)).count() == 0
+    evaluation = load.load_forecast_evaluation(spark, sf001).collect()
+    assert all(r["rmse"] < r["baseline_rmse"] for r in evaluation if r["n_test"] >= 500)
