@@ -194,3 +194,34 @@ def hour_count_of(parsed: Column) -> Column:
     counted = F.aggregate(days, F.lit(0),
                           lambda acc, day: acc + F.coalesce(F.size(day["hour"]), F.lit(0)))
     return F.coalesce(counted, F.lit(0))
+
+
+def forecast_skill(best_hours: DataFrame, observations: DataFrame) -> DataFrame:
+    """Forecast wind against observed wind per site, at hours with both.
+
+    ``best_hours`` holds one forecast row per (location_name, time) (see
+    ``dedupe_by_time``); ``observations`` holds distinct weather records with
+    ``name, datetime, wind_speed``.  An observation counts when its local
+    time is exactly on the hour; it is paired with that site's forecast for
+    the same hour.  Per site: pairs, mean error (forecast minus observed),
+    mean absolute error and root mean squared error, to 6 decimals.  Both
+    sides are keyed by site and hour, so each key holds a handful of rows
+    whatever a site's share of the data.
+    """
+    from aeolus.functions.timetext import parse_observation_time
+
+    fc = (best_hours.where(F.col("wind_kph").isNotNull() & F.col("location_name").isNotNull())
+          .select(F.col("location_name").alias("name"),
+                  parse_observation_time("time").alias("hour"), "wind_kph")
+          .where(F.col("hour").isNotNull()))
+    ob = (computed_once(observations.select("name", "wind_speed",
+                                            parse_observation_time("datetime").alias("hour")))
+          .where(F.col("name").isNotNull() & F.col("wind_speed").isNotNull()
+                 & (F.minute("hour") == 0) & (F.second("hour") == 0)))
+    err = F.col("wind_kph") - F.col("wind_speed")
+    return (fc.join(ob, ["name", "hour"])
+            .groupBy("name")
+            .agg(F.count(F.lit(1)).alias("n_pairs"),
+                 F.round(F.avg(err), 6).alias("mean_error"),
+                 F.round(F.avg(F.abs(err)), 6).alias("mae"),
+                 F.round(F.sqrt(F.avg(err * err)), 6).alias("rmse")))
