@@ -36,20 +36,14 @@ def read_inbox(spark: SparkSession, inbox: str, key_root: str | None = None,
                glob: str | None = None) -> DataFrame:
     """Every file under ``inbox`` (all listing pages, recursively) as a listing.
 
-    An empty inbox gives an empty listing, not an error.
+    The binary-file layout is declared, so an empty inbox gives an empty
+    listing rather than a schema error; a missing inbox folder is an error.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    try:
-        files = reader.load(inbox)
-    except Exception as exc:  # an empty or missing folder has nothing to infer
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            files = spark.createDataFrame(
-                [], "path string, modificationTime timestamp, length bigint, content binary")
-        else:
-            raise
-    return listing_from_binary_files(files, key_root)
+    return listing_from_binary_files(reader.load(inbox), key_root)
 
 
 def land_raw_json(documents: DataFrame, out: str, run_id: str, doc_col: str = "doc") -> None:
