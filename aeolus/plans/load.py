@@ -7,6 +7,7 @@ sums per split, gap-filled -> per-series scaler from train hours -> z-scores
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -204,6 +205,21 @@ def load_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _evaluate(_predictions(t), t.inputs.scaler)
 
 
+def _all_hour_sums(spark: SparkSession, tables_dir: str, split_hours: DataFrame,
+                   cutoff: str) -> DataFrame:
+    """Hourly sums over all readings, for hours that hold readings.
+
+    When the cutoff falls on a clock hour, every hour belongs to one split,
+    so the (already materialised) per-split sums are these sums and the
+    readings need not be read again; otherwise they are recomputed.
+    """
+    at = dt.datetime.fromisoformat(str(cutoff))
+    if at.minute == 0 and at.second == 0 and at.microsecond == 0:
+        return (split_hours.where(F.col("n_readings") > 0)
+                .select("series_id", "hour_start", "load_sum", "n_readings"))
+    return ts.hourly_sum(_series(spark, tables_dir))
+
+
 def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = None,
                       cutoff: str = CUTOFF, rounds: int = lf.ROUNDS) -> DataFrame:
     """The whole load-forecasting job; returns test-hour predictions per series.
@@ -236,7 +252,7 @@ def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = No
                   mw("predicted_z").alias("predicted")) \
         .write.mode("overwrite").parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
-    timeline = ts.fill_missing_hours(ts.hourly_sum(_series(spark, tables_dir)))
+    timeline = ts.fill_missing_hours(_all_hour_sums(spark, tables_dir, t.inputs.hours, cutoff))
     ts.align_forecast(timeline, predictions.withColumnRenamed("start", "hour_start")) \
         .write.mode("overwrite").parquet(f"{out}/timeline")
     t.inputs.windows.unpersist()
