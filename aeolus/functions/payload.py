@@ -20,9 +20,22 @@ def utf8_text(payload) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+_END = "end of document 6d0f2b1c"
+
+
+def whole_json(text: Column) -> Column:
+    """VARIANT of text that holds exactly one JSON value and nothing after it; NULL otherwise.
+
+    The parser stops after the first value.  Set between brackets with a mark behind it, the
+    text must therefore give an array of just the value and the mark.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def json_document(payload) -> Column:
     """VARIANT of a UTF-8 payload holding exactly one JSON value; NULL otherwise."""
-    return F.try_parse_json(utf8_text(payload))
+    return whole_json(utf8_text(payload))
 
 
 def is_json_object(doc: Column) -> Column:

@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeolus.operators.frames import computed_once, join_per_key
-from aeolus.functions.payload import is_json_object, json_document, string_field, utf8_text
+from aeolus.operators.frames import computed_once
+from aeolus.functions.payload import is_json_object, json_document, string_field, utf8_text, whole_json
 
 # The hourly measures copied from each forecast hour, with their types.
 HOUR_FIELDS = (
@@ -60,7 +60,7 @@ def decode_responses(bodies: DataFrame, body="content") -> DataFrame:
     line breaks, so removing them keeps the value, key order and number text.
     """
     text = utf8_text(body)
-    valid = is_json_object(F.try_parse_json(text))
+    valid = is_json_object(whole_json(text))
     return bodies.select(
         "path", valid.alias("valid"),
         F.when(valid, F.regexp_replace(text, r"[\r\n]+", " ")).alias("doc"))
@@ -69,7 +69,7 @@ def decode_responses(bodies: DataFrame, body="content") -> DataFrame:
 def parsed_documents(listing: DataFrame) -> DataFrame:
     """Valid '.json' documents parsed with the declared schema (``path`` and ``d`` kept)."""
     text = utf8_text("content")
-    valid = is_json_object(F.try_parse_json(text))
+    valid = is_json_object(whole_json(text))
     docs = (listing.where(is_document_path())
             .select("path", F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d")))
     return computed_once(docs).where(F.col("d").isNotNull())
@@ -171,7 +171,7 @@ def file_audit(listing: DataFrame) -> DataFrame:
     partial-aggregated, and a digest shared by many files costs one row per task.
     """
     text = utf8_text("content")
-    valid = is_json_object(F.try_parse_json(text))
+    valid = is_json_object(whole_json(text))
     parsed = F.from_json(text, DOCUMENT_SCHEMA)
     status = (F.when(~is_document_path(), "skipped")
               .when(valid, "read").otherwise("rejected"))
@@ -182,7 +182,7 @@ def file_audit(listing: DataFrame) -> DataFrame:
         F.when(is_document_path() & valid, hour_count_of(parsed)).cast("int").alias("n_hours"))
     first = (files.groupBy("digest", "length")
              .agg(F.min(F.struct("modified_at", "path"))["path"].alias("first_path")))
-    return (join_per_key(files, first, ["digest", "length"], "left")
+    return (files.join(first, ["digest", "length"], "left")
             .select("path", "status", "n_hours",
                     F.when(F.col("first_path") != F.col("path"), F.col("first_path")).alias("duplicate_of"),
                     "length"))

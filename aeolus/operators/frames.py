@@ -19,12 +19,6 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-# Largest per-key statistics table (rows) that is broadcast to every task.  The
-# tables joined this way hold a key and a few numbers per row (under 100 bytes),
-# so the bound keeps a broadcast within about 20 MB; wider rows pass a lower bound.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and continue from there.
 
@@ -35,34 +29,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     from aeolus.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def join_per_key(rows: DataFrame, stats: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a per-key statistics table (a scaler, bounds, fences, models) to many rows.
-
-    The statistics are materialised once and counted; when they are at most
-    ``max_rows`` rows they are broadcast, so the many rows are never shuffled
-    by key (a key holding a third of the rows would otherwise land in one
-    task).  Beyond the bound the join is an ordinary shuffle join, whose
-    skewed partitions adaptive execution splits.
-    """
-    stats = cut_lineage(stats)
-    small = stats.count() <= max_rows
-    return rows.join(F.broadcast(stats) if small else stats, on, how)
-
-
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the session has cores.
-
-    A small table stored as one row group is read by one task, so per-row
-    parsing would run on a single core.  Below the default parallelism the
-    rows are redistributed round-robin (a small shuffle; Spark sorts each
-    task's rows first, so a retried task places them identically, and the
-    columns later dropped are still pruned from the scan); a large input,
-    already split into at least that many partitions, is returned as is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -69,15 +69,23 @@ def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
     """Label each row 'train' or 'test' at random under ``seed``.
 
     With ``key`` (a column name or list of names), a row's part depends only
-    on the seed and its key.  Without it, rows are hashed on all their
-    columns, which is still independent of partitioning; equal rows then
-    share a part.
+    on the seed and its key.  Without it, equal rows are counted and numbered,
+    and each is drawn on its columns and number: a row repeated many times is
+    split like any others, and the parts do not depend on partitioning.
     """
-    total = float(sum(weights))
-    cut = weights[0] / total
-    key_cols = [key] if isinstance(key, str) else list(key or df.columns)
-    return df.withColumn(out, F.when(split_fraction(seed, key_cols) < cut, "train")
-                         .otherwise("test"))
+    cut = weights[0] / float(sum(weights))
+    part = lambda cols: F.when(split_fraction(seed, cols) < cut, "train").otherwise("test")
+    if key:
+        return df.withColumn(out, part([key] if isinstance(key, str) else list(key)))
+    numbered = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+    return numbered.withColumn(out, part([*df.columns, "_copy"])).drop("_copies", "_copy")
+
+
+def split_history(history: DataFrame, seed: int = 42) -> DataFrame:
+    """Complete training rows with ``label`` and their part: the one split that every model uses."""
+    rows = complete_rows(training_frame(history)).withColumn("label", F.col("label1"))
+    return random_split(rows, (0.8, 0.2), seed)
 
 
 def split_counts(split: DataFrame, col="split") -> DataFrame:

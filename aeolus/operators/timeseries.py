@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeolus.functions.timetext import parse_reading_time
-from aeolus.operators.frames import cut_lineage, join_per_key
+from aeolus.operators.frames import cut_lineage
 
 KEYS = ("series_id",)
 SPLIT_CUTOFF = "2019-05-31 00:00:00"
@@ -90,6 +90,7 @@ def fill_missing_hours(hourly: DataFrame, keys=KEYS, fill: float = 0.0) -> DataF
     over the shuffle however long a series is.
     """
     keys = list(keys)
+    hourly = cut_lineage(hourly)  # small beside the readings, and needed for the bounds and for the join
     h = hour_index(F.col("hour_start"))
     bounds = hourly.groupBy(*keys).agg(F.min(h).alias("_lo"), F.max(h).alias("_hi"))
     grid = (bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_h"))
@@ -139,7 +140,7 @@ def box_stats(values: DataFrame, group_cols, value_col="load_sum",
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(*group_cols, (F.col("q1") - 1.5 * iqr).alias("_lo"),
                           (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    whiskers = (join_per_key(values.select(*group_cols, v.alias("_v")), fences, group_cols)
+    whiskers = (values.select(*group_cols, v.alias("_v")).join(fences, group_cols)
                 .groupBy(*group_cols)
                 .agg(F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
                      F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("upper_whisker"),
@@ -164,7 +165,7 @@ def standardize(hours: DataFrame, scaler: DataFrame, keys=KEYS, value_col="load_
                 out="z") -> DataFrame:
     """z = (value - mean) / scale with each key's scaler row; keys without one drop out."""
     keys = list(keys)
-    return (join_per_key(hours, scaler.select(*keys, "mean", "scale"), keys)
+    return (hours.join(scaler.select(*keys, "mean", "scale"), keys)
             .withColumn(out, (F.col(value_col) - F.col("mean")) / F.col("scale"))
             .drop("mean", "scale"))
 
@@ -173,8 +174,7 @@ def destandardize(df: DataFrame, scaler: DataFrame, cols=("z",), keys=KEYS,
                   suffix: str | None = None) -> DataFrame:
     """Return z-scored columns to load units: z * scale + mean."""
     keys = list(keys)
-    out = join_per_key(df, scaler.select(*keys, F.col("mean").alias("_mean"),
-                                         F.col("scale").alias("_scale")), keys)
+    out = df.join(scaler.select(*keys, F.col("mean").alias("_mean"), F.col("scale").alias("_scale")), keys)
     for c in cols:
         name = c if suffix is None else f"{c}{suffix}"
         out = out.withColumn(name, F.col(c) * F.col("_scale") + F.col("_mean"))
@@ -227,7 +227,7 @@ def validation_tail(train_windows: DataFrame, keys=KEYS, fraction: float = 0.1)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("hour_start").alias("_first")))
     fit_count = F.floor(F.col("_n") * (1.0 - fraction))
     pos = h - hour_index(F.col("_first"))
-    return (join_per_key(train_windows, sizes, keys)
+    return (train_windows.join(sizes, keys)
             .withColumn("role", F.when(pos < fit_count, "fit").otherwise("validate"))
             .drop("_n", "_first"))
 
@@ -253,7 +253,7 @@ def slice_timeline(aligned: DataFrame, start: int = 48000, stop: int = 48500,
     keys = list(keys)
     first = aligned.groupBy(*keys).agg(F.min("hour_start").alias("_first"))
     pos = hour_index(F.col("hour_start")) - hour_index(F.col("_first"))
-    return (join_per_key(aligned, first, keys)
+    return (aligned.join(first, keys)
             .withColumn("position", pos.cast("bigint"))
             .where((F.col("position") >= start) & (F.col("position") < stop))
             .select(*keys, "position", "hour_start", "actual", "predicted"))

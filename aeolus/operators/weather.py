@@ -145,8 +145,8 @@ def join_weather_power(weather: DataFrame, predictions: DataFrame,
 
 
 def order_report(report: DataFrame) -> DataFrame:
-    """Ascending date order; the range shuffle happens once, at the sink."""
-    return report.orderBy("date1")
+    """Ascending date order, then by site and wind speed, so that one date can fill several tasks."""
+    return report.orderBy("date1", "region", "country", "wind_speed", "active_power")
 
 
 def power_report(weather: DataFrame, predictions: DataFrame, as_of=None,

@@ -242,14 +242,15 @@ def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = No
         .write.mode("overwrite").parquet(f"{out}/models")
     models = spark.read.parquet(f"{out}/models")
     test = t.inputs.windows.where(F.col("split") == "test")
-    # One per-series join brings the weights and the scaler together.
-    scored = lf.score_windows(test, models.select("series_id", "coef", "mean", "scale"))
+    # A series with too little history for a model keeps its scaler and is predicted at its mean.
+    scaled = spark.read.parquet(f"{out}/scaler").select("series_id", "mean", "scale")
+    scored = lf.score_windows(test, scaled.join(models.select("series_id", "coef"), "series_id", "left"))
 
     def mw(c):
         return F.col(c) * F.col("scale") + F.col("mean")
 
     scored.select("series_id", F.col("hour_start").alias("start"), mw("target").alias("actual"),
-                  mw("predicted_z").alias("predicted")) \
+                  F.coalesce(mw("predicted_z"), F.col("mean")).alias("predicted")) \
         .write.mode("overwrite").parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     timeline = ts.fill_missing_hours(_all_hour_sums(spark, tables_dir, t.inputs.hours, cutoff))

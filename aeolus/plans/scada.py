@@ -54,8 +54,7 @@ WHERE p_avg IS NOT NULL AND ot_avg IS NOT NULL AND wa_c_avg IS NOT NULL AND wind
 
 def random_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Every complete training row labelled 'train' (80%) or 'test' (20%) under ``seed``."""
-    rows = ops.assembled_features(_history(spark, tables_dir))
-    return ops.random_split(rows, (0.8, 0.2), seed).select("turbine_id", "date_time", "split")
+    return ops.split_history(_history(spark, tables_dir), seed).select("turbine_id", "date_time", "split")
 
 
 def split_counts(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:

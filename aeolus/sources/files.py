@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus.sources.sinks import VERBATIM_CSV
+from aeolus.sources.sinks import VERBATIM_CSV, escape_text, unescape_text
 
 LISTING_COLUMNS = ("path", "modified_at", "length", "content")
 # Columns of Spark's binaryFile source.
@@ -24,8 +24,8 @@ def listing_from_binary_files(files: DataFrame, key_root: str | None = None) ->
         # binaryFile reports 'file:/x' for local paths; accept both spellings.
         alt = root.replace("file://", "file:") if root.startswith("file://") else \
             ("file:" + root if root.startswith("/") else root)
-        path = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)) \
-                .when(path.startswith(alt), F.substring(path, len(alt) + 1, 1 << 20)) \
+        path = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))) \
+                .when(path.startswith(alt), F.substr(path, F.lit(len(alt) + 1))) \
                 .otherwise(path)
     return files.select(path.alias("path"),
                         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
@@ -58,18 +58,18 @@ def land_raw_json(documents: DataFrame, out: str, run_id: str, doc_col: str = "d
 
 def read_landed_json(spark: SparkSession, out: str) -> DataFrame:
     """Landed lines read back with their run partition: ``run_id, line``."""
-    return (spark.read.text(out).select(F.col("run_id").cast("string"),
-                                        F.col("value").alias("line")))
+    landed = spark.read.schema("value string, run_id string").text(out)
+    return landed.select("run_id", F.col("value").alias("line"))
 
 
 def write_extract(df: DataFrame, out: str, run_id: str) -> None:
     """Append an extract as CSV with a header of real column names under ``out/run_id=<run_id>/``."""
-    (df.withColumn("run_id", F.lit(run_id))
+    (escape_text(df).withColumn("run_id", F.lit(run_id))
      .write.mode("append").partitionBy("run_id").options(**VERBATIM_CSV)
      .option("header", True).csv(out))
 
 
 def read_extract(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """An extract folder read back with its header, a declared schema and the run partition."""
-    return (spark.read.option("header", True).options(**VERBATIM_CSV)
-            .schema(f"{schema}, run_id string").csv(out))
+    return unescape_text(spark.read.option("header", True).options(**VERBATIM_CSV)
+                         .schema(f"{schema}, run_id string").csv(out), keep=("run_id",))

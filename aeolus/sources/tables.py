@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeolus.operators.frames import spread_narrow_scan
-
 TABLES = ("sites", "turbine_scada", "weather_messages", "forecast_files", "load_readings")
 
 
@@ -13,14 +11,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Scan one table; Catalyst prunes columns and pushes filters into the scan.
 
-    With ``spread``, a table read by fewer tasks than the session has cores
-    is rebalanced so that per-row work uses them all.
+    ``partitions`` redistributes the rows over so many tasks, for a table stored in
+    fewer row groups than its per-row work deserves; it costs a shuffle.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_narrow_scan(df) if spread else df
+    return df.repartition(partitions) if partitions else df
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=TABLES) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aeolus.operators import forecast as ops
 from aeolus.sources import files
-from aeolus.streaming.sinks import DEFAULT_TRIGGER, start_file_sink
+from aeolus.streaming.sinks import DEFAULT_TRIGGER, EVERY_AGE, start_file_sink
 
 
 def landed_files_stream(spark: SparkSession, inbox: str, key_root: str | None = None,
@@ -21,7 +21,8 @@ def landed_files_stream(spark: SparkSession, inbox: str, key_root: str | None =
     """
     reader = (spark.readStream.format("binaryFile").schema(files.BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false")
+              .option("maxFileAge", EVERY_AGE))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files:
