@@ -34,5 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = cut_lineage(_toward_smallest(_toward_smallest(links, True), False))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            return links.union(links.select("b", "b").distinct()).toDF("node", "root")
         state = now

@@ -109,20 +109,27 @@ def labelled_findings(docs: DataFrame, sample: int = 2000) -> DataFrame:
 class SecretScanner:
     """A trained forest with the dictionary its features use."""
 
-    def __init__(self, model: PipelineModel, dictionary: list[str]):
+    def __init__(self, model: PipelineModel | None, dictionary: list[str]):
         self.model, self.dictionary = model, dictionary
 
     @classmethod
     def train(cls, findings: DataFrame, dictionary: list[str], trees: int = 30, depth: int = 8, seed: int = 7) -> SecretScanner:
-        """Fit on ``findings``: the columns of ``candidates`` and a label."""
+        """Fit on ``findings``: the columns of ``candidates`` and a label.
+
+        Without findings of both labels nothing can be learnt, and the scanner finds nothing.
+        """
+        if findings.select("label").distinct().count() < 2:
+            return cls(None, dictionary)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt")
         stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]
         return cls(Pipeline(stages=stages).fit(add_features(findings, dictionary)), dictionary)
 
     def find(self, docs: DataFrame, least: float = 0.5) -> DataFrame:
         """Candidates that are secrets with a probability of at least ``least``."""
-        scored = self.model.transform(add_features(candidates(docs), self.dictionary))
-        return scored.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= least).select(
+        found = candidates(docs)
+        scored = (found.where("false").withColumn("probability", F.lit(0.0)) if self.model is None else
+                  self.model.transform(add_features(found, self.dictionary)).withColumn("probability", vector_to_array("probability")[1]))
+        return scored.where(F.col("probability") >= least).select(
             "doc_id", "start", F.length("value").alias("length"), "copies", "value", "probability")
 
     def mask(self, docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
