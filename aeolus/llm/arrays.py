@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
@@ -23,3 +24,20 @@ def letter_points(text: str | None, pad: int) -> np.ndarray:
     """Lower-case letters of ``text`` as code points, all else as spaces, with ``pad`` spaces at both ends."""
     points = code_points((" " * pad) + (text or "").lower() + (" " * pad))
     return np.where(letters()[points], points, np.uint32(32))
+
+
+def summed_counts(arrays: Iterable[np.ndarray], most: int = 2_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values over all ``arrays`` and how often each occurs, holding about ``most`` values at a time."""
+    values, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        new, n = np.unique(np.concatenate(waiting), return_counts=True)
+        both, place = np.unique(np.concatenate([values.astype(new.dtype), new]), return_inverse=True)
+        return both, np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
+
+    for array in arrays:
+        waiting.append(array)
+        size += len(array)
+        if size >= most:
+            (values, counts), waiting, size = merge(), [], 0
+    return merge() if waiting else (values, counts)

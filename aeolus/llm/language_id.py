@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeolus.llm.arrays import MIX, letter_points
+from aeolus.llm.arrays import MIX, letter_points, summed_counts
 from aeolus.llm.text import read_documents
 
 N = 4          # characters in an n-gram
@@ -96,9 +96,9 @@ def learn(labelled: DataFrame, per_language: int = 2000, max_languages: int = 25
         for batch in source:
             by: dict[str, list] = {}
             for language, text in zip(*(c.to_pylist() for c in batch.columns)):
-                by.setdefault(language, []).append(ngrams(text))
-            for language, codes in by.items():
-                code, n = np.unique(np.concatenate(codes), return_counts=True)
+                by.setdefault(language, []).append(text)
+            for language, texts in by.items():
+                code, n = summed_counts(map(ngrams, texts))
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(code), pa.string()), "code": code.view(np.int64), "n": n})
 
     counts = sample.select("lang", "text").mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from aeolus.llm.arrays import code_points
+from aeolus.llm.arrays import code_points, summed_counts
 from aeolus.llm.text import join_small, read_documents
 from aeolus.operators.frames import cut_lineage
 
@@ -59,7 +59,7 @@ def count_ngrams(trusted: DataFrame) -> DataFrame:
     """(gram, n) over all of ``trusted``'s text; each batch is summed before the shuffle."""
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            gram, n = np.unique(np.concatenate([ngrams(t.as_py()) for t in batch.column(0)] or [np.zeros(0, np.int32)]), return_counts=True)
+            gram, n = summed_counts(ngrams(t.as_py()) for t in batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array(gram, pa.int32()), pa.array(n, pa.int64())], names=["gram", "n"])
 
     return trusted.select(F.col("text").cast("string")).mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -106,7 +106,7 @@ def train(trusted: DataFrame) -> np.ndarray:
         lower = chance.reshape(1, -1, SYMBOLS)
         chance = (below.reshape(-1, lower.shape[1], 1) * lower).reshape(-1)
         chance[share.gram] += share.share.astype(np.float32)
-    return -np.log(chance)
+    return np.negative(np.log(chance, out=chance), out=chance)
 
 
 def add_perplexity(docs: DataFrame, model: np.ndarray) -> DataFrame:
