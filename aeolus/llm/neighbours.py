@@ -186,6 +186,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16
     ranked = index.groupBy("shelf", "part").cogroup(reached.groupBy("shelf", "part")).applyInArrow(rank, "query_id long, ids array<long>, score double")
     # A vector found in several trees counts once; the rows of a query are bounded by k and the leaves it reached.
     each = ranked.groupBy("query_id", F.col("ids")[0].alias("first_id")).agg(F.first("ids").alias("ids"), F.max("score").alias("score"))
+    # The query itself aside, only the k best different vectors can hold the k best rows.
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "first_id")
+    each = each.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     rows = each.select("query_id", F.explode("ids").alias("vec_id"), "score").where("query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
