@@ -71,12 +71,14 @@ def _variants(nodes: DataFrame, max_bits: int) -> DataFrame:
     """Each fingerprint under its one-wildcard segment variants: (segment, wildcard, rest of the segment)."""
     segments = max_bits // 2 + 1
     edges = [round(64 * s / segments) for s in range(segments + 1)]
-    keys = []
-    for s, (low, high) in enumerate(zip(edges, edges[1:])):
-        mask = ((1 << high) - (1 << low))
-        signed = mask - (1 << 64) if mask >= 1 << 63 else mask
-        keys.append(F.transform(F.sequence(F.lit(low), F.lit(high - 1)), lambda i, m=signed: F.struct(
-            i.cast("byte").alias("wildcard"), F.col("fp").bitwiseAND(F.lit(m)).bitwiseAND(F.bitwise_not(_bit(i))).alias("rest"))))
+
+    def of_segment(low: int, high: int) -> Column:
+        mask = (1 << high) - (1 << low)
+        segment = F.col("fp").bitwiseAND(F.lit(mask - (1 << 64) if mask >= 1 << 63 else mask))
+        return F.transform(F.sequence(F.lit(low), F.lit(high - 1)), lambda i: F.struct(
+            i.cast("byte").alias("wildcard"), segment.bitwiseAND(F.bitwise_not(_bit(i))).alias("rest")))
+
+    keys = [of_segment(low, high) for low, high in zip(edges, edges[1:])]
     # The wildcard's position also tells the segment.
     return nodes.select("fp", F.inline(F.flatten(F.array(*keys))))
 
