@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeolus.functions.payload import json_document, json_kind, number_of_kind, string_of_kind
 from aeolus.functions.timetext import day_of_year, observation_date
 from aeolus.operators.frames import computed_once
+from aeolus.sources.sinks import EVENT_DATE
 
 # The six fields a weather message declares, in order, with their types.
 WEATHER_FIELDS = (
@@ -154,12 +155,16 @@ def power_report(weather: DataFrame, predictions: DataFrame, as_of=None,
     """Wind speed and predicted power by site and date from ``as_of`` onward, date ordered.
 
     The date bound is applied to both sides before the join so that neither
-    shuffles rows the report drops.
+    shuffles rows the report drops.  Of a table partitioned by event date only the
+    days from the bound on are read.
     """
     bound = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    w = weather.where(observation_date("datetime") >= bound)
-    p = predictions.where(observation_date("datetime") >= bound)
-    return order_report(join_weather_power(w, p, keys))
+
+    def recent(rows: DataFrame) -> DataFrame:
+        date = F.col(EVENT_DATE) if EVENT_DATE in rows.columns else observation_date("datetime")
+        return rows.where(date >= bound)
+
+    return order_report(join_weather_power(recent(weather), recent(predictions), keys))
 
 
 def daily_site_power(scored: DataFrame) -> DataFrame:
