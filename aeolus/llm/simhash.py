@@ -136,26 +136,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document with the smallest doc_id stays.
 
-    If that doc_id occurs in several rows, or every doc_id of the group is null, one
-    row stays.
+    If that doc_id occurs in several rows of the group, or no document of the group has
+    one, one row stays.
     """
     groups = cut_lineage(near_duplicates(docs, shingle, max_bits))
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    once = chosen.groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = docs.join(once.where("copies = 1 AND doc_id IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
-    # Only rows that share a doc_id, or have none, still need telling apart by their text.
-    unclear = docs.join(once.where("copies > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = _first_nameless(docs, groups, shingle)
-    return kept.unionByName(unclear).unionByName(nameless).select(docs.columns)
-
-
-def _first_nameless(docs: DataFrame, groups: DataFrame, shingle: int) -> DataFrame:
-    """One row for each group in which no document has a doc_id."""
-    wanted = groups.where("component_id IS NULL").select(F.col("component_fp").alias("_fp")).distinct()
-    without = docs.where("doc_id IS NULL")
-    sketch = F.pandas_udf(lambda texts: texts.map(lambda t: np.uint64(fingerprint(t, shingle)).astype(np.int64)), "long")
-    return (without.withColumn("_fp", sketch(F.col("text"))).join(wanted, "_fp", "left_semi")
-            .dropDuplicates(["_fp"]).drop("_fp"))
+    ids = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("first_id"))
+    kept = docs.join(ids.where("n = 1 AND doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
+    # A repeated or missing doc_id does not tell which row is meant; the text's fingerprint names its group.
+    unclear = docs.where("doc_id IS NULL").unionByName(
+        docs.join(ids.where("n > 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns))
+    sketch = F.pandas_udf(lambda texts: texts.map(lambda t: f"{fingerprint(t, shingle):016x}"), "string")
+    named = groups.select(F.col("fingerprint").alias("_print"), F.col("component_id").alias("_first"), F.col("component_fp").alias("_group")).distinct()
+    firsts = (unclear.withColumn("_print", sketch(F.coalesce("text", F.lit("")))).join(named, "_print")
+              .where(F.col("doc_id").eqNullSafe(F.col("_first"))).dropDuplicates(["_group"]))
+    return kept.select(docs.columns).unionByName(firsts.select(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
