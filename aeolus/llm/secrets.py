@@ -61,9 +61,9 @@ def add_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "harmless_before": flag(F.col("before").rlike(r"(?i)\b" + HARMLESS_WORDS + r"\b\W*\w*\W*$")), "path": flag(F.col("source").rlike(HARMLESS_PATH))})
 
 
-def common_words(docs: DataFrame, sample: int = 2000, most: int = 300) -> list[str]:
-    """The ``most`` frequent words of 3 to 8 plain letters in a sample of documents, for dictionary coverage."""
-    words = _sampled(docs, sample).select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,8}\b"), F.lit(0))).alias("word"))
+def common_words(docs: DataFrame, most: int = 300) -> list[str]:
+    """The ``most`` frequent words of 3 to 8 plain letters over all documents, for dictionary coverage."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,8}\b"), F.lit(0))).alias("word"))
     return [r.word for r in words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
@@ -143,7 +143,7 @@ class SecretScanner:
 
 def scanner_for(docs: DataFrame, sample: int = 2000) -> SecretScanner:
     """A scanner trained on labelled findings set into a sample of ``docs``."""
-    return SecretScanner.train(cut_lineage(labelled_findings(docs, sample)), common_words(docs, sample))
+    return SecretScanner.train(cut_lineage(labelled_findings(docs, sample)), common_words(docs))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
