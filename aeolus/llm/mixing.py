@@ -43,7 +43,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), tot
 
 
 def _keyed(docs: DataFrame, seed: int) -> DataFrame:
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))  # the text spreads rows that share a doc_id, or have none
     return docs.withColumns({"_key": key, "_range": F.call_function("shiftrightunsigned", key, F.lit(64 - BUCKETS_BITS)).cast("int")})
 
 
@@ -70,8 +70,8 @@ def draw(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
 
     The words taken of a source add up to its rounded target: the document at the cut
     is taken in part.  Null texts have size 0 and take nothing; a null source is a
-    source.  The draw depends only on ``seed`` and doc_id, so a rerun agrees; rows that
-    repeat a doc_id are drawn one after the other.
+    source.  The draw depends only on ``seed``, doc_id and text, so a rerun agrees; exact
+    repeats of a row are drawn one after the other.
     """
     cuts = source_cuts(docs, seed, **shares).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), "_epochs", "_cut", "_room")
