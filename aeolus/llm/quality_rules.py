@@ -133,9 +133,8 @@ def judge(docs: DataFrame, max_class_distance: float = 0.2, max_word_distance: f
     """
     measured = cut_lineage(measure(docs))
     references = cut_lineage(language_references(measured))
-    anywhere = references.agg(F.collect_list("class_reference").alias("all_references"))
     joined = (measured.join(F.broadcast(references), "lang", "left")  # at most max_languages small rows
-              .join(F.broadcast(anywhere), F.lit(True), "left"))
+              .withColumn("all_references", references.agg(F.collect_list("class_reference")).scalar()))
     nearest = F.array_min(F.transform("all_references", lambda r: jensen_shannon(F.col("classes"), r)))
     short = F.col("short_words")
     own_counts = F.transform("common", lambda c: (F.size(short) - F.size(F.array_remove(short, c["word"]))).cast("double"))
