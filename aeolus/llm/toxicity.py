@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from aeolus.llm.arrays import MIX, letter_points
 from aeolus.llm.text import read_documents
+from aeolus.operators.frames import cut_lineage
 
 LENGTHS = range(3, 9)  # letters of a word's beginning; a shorter word counts whole, with the break after it
 SPACE_BITS = 20        # features are hashed to so many bits
@@ -90,30 +91,38 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, min_document
     document is toxic; toxic documents are graded 1 to 3 by thirds of how many such features they
     hold.  Without a toxic or a clean document nothing can be learnt, and every text gets grade 0.
     """
-    chosen = (labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    labelled = (labels.where("toxic IS NOT NULL").select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
+                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
 
     def extract(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             rows = [np.unique(features(t.as_py())) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())), batch.column(1)], names=["features", "toxic"])
 
-    table = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-             .mapInArrow(extract, "features array<int>, toxic int").toArrow())
-    column = table["features"].combine_chunks()
-    flat, lengths = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
-    toxic = table["toxic"].to_numpy() > 0
-    if not toxic.any() or toxic.all():
+    table = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id").select("text", "toxic")
+                        .mapInArrow(extract, "features array<int>, toxic boolean"))
+    documents = {r.toxic: r["count"] for r in table.groupBy("toxic").count().collect()}
+    if len(documents) < 2:
         return OrdinalModel(np.zeros(1 << SPACE_BITS, dtype=np.float32), np.full(3, 40.0))
-    owner = np.repeat(np.arange(len(toxic)), lengths)
-    bad, good = (np.bincount(flat[toxic[owner] == side], minlength=1 << SPACE_BITS) for side in (True, False))
-    chosen = np.nonzero((bad >= min_documents) & (bad / toxic.sum() >= min_lift * (good + 1) / (~toxic).sum()))[0]
-    compact = np.full(1 << SPACE_BITS, -1)
+    having = table.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
+    typical = having.where((F.col("bad") >= min_documents) & (
+        F.col("bad") / documents[True] >= min_lift * (F.col("good") + 1) / documents[False])).select("feature")
+    chosen = np.sort(typical.toArrow()["feature"].to_numpy())  # 2 ** SPACE_BITS at most
+    compact = np.full(1 << SPACE_BITS, -1, dtype=np.int32)
     compact[chosen] = np.arange(len(chosen))
-    held = compact[flat] >= 0
-    hits = np.bincount(owner[held], minlength=len(toxic))
+    shared = docs.sparkSession.sparkContext.broadcast(compact)
+
+    def shorten(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only the features that take part, so that the model is fitted on a small table."""
+        for batch in source:
+            places = [shared.value[np.asarray(r.values, dtype=np.int64)] for r in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[p >= 0] for p in places], pa.list_(pa.int32())), batch.column(1)], names=["features", "toxic"])
+
+    held = table.mapInArrow(shorten, "features array<int>, toxic boolean").toArrow()
+    rows, toxic = [np.asarray(r.values, dtype=np.int64) for r in held["features"]], held["toxic"].to_numpy()
+    hits = np.array([len(r) for r in rows])
     grades = np.where(toxic, 1 + np.searchsorted(np.quantile(hits[toxic], [1 / 3, 2 / 3]), hits, side="left"), 0)
-    rows = np.split(compact[flat[held]], np.cumsum(hits)[:-1])
     weights, thresholds = fit(rows, grades, 4)
     dense = np.zeros(1 << SPACE_BITS, dtype=np.float32)
     dense[chosen[:len(weights)]] = weights
