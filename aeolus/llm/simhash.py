@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aeolus.llm.components import connected_components
 from aeolus.llm.text import read_documents
-from aeolus.operators.frames import cut_lineage
+from aeolus.operators.frames import computed_once, cut_lineage
 
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 SPACE = {c: " " for c in range(0x09, 0x0E)}
@@ -147,7 +147,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
         docs.join(ids.where("n > 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns))
     sketch = F.pandas_udf(lambda texts: texts.map(lambda t: f"{fingerprint(t, shingle):016x}"), "string")
     named = groups.select(F.col("fingerprint").alias("_print"), F.col("component_id").alias("_first"), F.col("component_fp").alias("_group")).distinct()
-    firsts = (unclear.withColumn("_print", sketch(F.coalesce("text", F.lit("")))).join(named, "_print")
+    firsts = (computed_once(unclear.withColumn("_print", sketch(F.coalesce("text", F.lit(""))))).join(named, "_print")
               .where(F.col("doc_id").eqNullSafe(F.col("_first"))).dropDuplicates(["_group"]))
     return kept.select(docs.columns).unionByName(firsts.select(docs.columns))
 
