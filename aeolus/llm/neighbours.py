@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ class Forest:
             out[:, tree] = -at - 1
         return out
 
-    def search(self, queries: np.ndarray, leaves: int) -> list[list[int]]:
+    def search(self, queries: np.ndarray, leaves: float) -> list[list[int]]:
         """For each query, the first ``leaves`` leaves that the shared queue reaches."""
         found = []
         for query in queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300) * self.longest:
@@ -112,16 +113,68 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (usual.n if usual else 0))
 
 
+def matrix(column: pa.Array) -> np.ndarray:
+    """A column of vectors of one length as rows."""
+    values = column.flatten().to_numpy().astype(np.float64)
+    return values.reshape(len(column), len(values) // max(1, len(column)))
+
+
+def sliced(source: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, size) for batch in source for i in range(0, batch.num_rows, size))
+
+
+def leaves_needed(different: DataFrame, queries: DataFrame, forest: Broadcast, k: int, recall: float) -> int:
+    """The leaves a search must reach to find the share ``recall`` of the ``k`` nearest vectors of ``queries``.
+
+    ``queries`` are few, and compared with every row of ``different`` (vector, ids).  The
+    search then tells for each true neighbour how many leaves are opened until it is met.
+    """
+    asked = queries.select("vec_id", "vector").toArrow().combine_chunks()
+    if not asked.num_rows:
+        return 0
+    own, points = asked["vec_id"].to_numpy(), matrix(asked["vector"].combine_chunks())
+
+    def compare(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of one task's vectors for every query."""
+        scores, near = np.full((len(own), k), -np.inf), np.zeros((len(own), k, points.shape[1]))
+        for rows in sliced(source, 5000):
+            held = matrix(rows.column(0))
+            itself = (own[:, None] == rows.column(1).to_numpy()) & (rows.column(2).to_numpy() == 1)
+            both = np.concatenate([scores, np.where(itself, -np.inf, points @ held.T)], axis=1)
+            best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+            before = np.take_along_axis(near, np.minimum(best, k - 1)[:, :, None], axis=1)
+            near = np.where((best < k)[:, :, None], before, held[np.maximum(best - k, 0)])
+            scores = np.take_along_axis(both, best, axis=1)
+        query, place = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(scores[query, place]), pa.array(list(near[query, place]), pa.list_(pa.float64()))],
+                                         names=["query", "score", "vector"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = (different.select("vector", F.col("ids")[0].alias("first_id"), F.size("ids").alias("copies"))
+             .mapInArrow(compare, "query long, score double, vector array<double>")
+             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("query", "vector").toArrow())
+    if not found.num_rows:
+        return 0
+    leaves, query, needed = forest.value.leaves(matrix(found["vector"].combine_chunks())), found["query"].to_numpy(), []
+    for i in np.unique(query):
+        reached = np.array(forest.value.search(points[i:i + 1], np.inf)[0])
+        opened = np.zeros(reached.max() + 1, dtype=np.int64)
+        opened[reached] = np.arange(1, len(reached) + 1)
+        needed.extend(opened[leaves[query == i]].min(axis=1))
+    return int(np.quantile(needed, recall, method="higher"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16, leaf_size: int = 128, reach: float = 1.5,
-            sample: int = 50_000, block: int = 4096, seed: int = 7) -> DataFrame:
+            recall: float = 0.95, trials: int = 100, sample: int = 50_000, block: int = 4096, seed: int = 7) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``queries`` its ``k`` nearest other rows of ``vectors``.
 
     Both hold ``vec_id`` and ``vector`` as ``usable_vectors`` gives them.  ``score`` is the inner
-    product in double precision; ties go to the smaller vec_id.  A query looks into ``reach``
-    times the square root of the number of different vectors leaves, which keeps the share it
-    finds steady as tables grow.  The trees are fitted on ``sample`` different vectors; for
-    leaves to keep their size, let it be at least a sixteenth of all.  A leaf of more than
-    ``block`` vectors is searched in blocks.
+    product in double precision; ties go to the smaller vec_id.  A query looks into as many
+    leaves as ``trials`` of the queries need to find the share ``recall`` of their true
+    neighbours in this table, and into at least ``reach`` times the square root of the number
+    of different vectors.  Where vectors have no clusters, that is a steady share of the table.
+    The trees are fitted on ``sample`` different vectors; for leaves to keep their size, let it
+    be at least a sixteenth of all.  A leaf of more than ``block`` vectors is searched in blocks.
     """
     # Of equal vectors only the k + 1 smallest ids can be among the nearest.
     first = Window.partitionBy("vector").orderBy("vec_id")
@@ -131,19 +184,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 16
     if not figures.n:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     chosen = different.orderBy(F.xxhash64(F.lit(seed), F.col("ids")[0])).limit(sample).select("vector").toArrow()
-    width = len(chosen["vector"][0])
-    points = chosen["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    points = points.astype(np.float64)
+    points = matrix(chosen["vector"].combine_chunks())
     forest = vectors.sparkSession.sparkContext.broadcast(fit(points, figures.n, figures.longest, trees, leaf_size, block, seed))
-    leaves = max(8 * trees, int(np.ceil(reach * figures.n ** 0.5)))
+    tried = queries.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(trials)
+    leaves = max(8 * trees, int(np.ceil(reach * figures.n ** 0.5)), leaves_needed(different, tried, forest, k, recall))
     kind = vectors.schema["vector"].dataType.simpleString()
 
-    def matrix(column: pa.Array) -> np.ndarray:
-        return column.flatten().to_numpy().reshape(-1, width).astype(np.float64)
-
-    def sliced(source: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-        return (batch.slice(i, size) for batch in source for i in range(0, batch.num_rows, size))
-
     def file(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every vector once for each tree, under its leaf."""
         for rows in sliced(source, 1000):
