@@ -11,9 +11,11 @@ are never shuffled, and only a task's last sequences stay short.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,18 @@ PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$
 END = 0  # id that closes every document
 
 
-def encoder(ranks_file: bytes):
-    """A function from text to token ids, from a file of base64 tokens with their ranks."""
+class Vocabulary(NamedTuple):
+    ranks: bytes           # lines of a base64 token and its rank
+    added: dict[str, int]  # marks that are one token wherever a text holds them
+
+
+def encoder(vocabulary: Vocabulary):
+    """A function from text to token ids.  Texts are split at added tokens before byte pairs are merged."""
     import tiktoken
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in vocabulary.added.values()}
+    encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.added)
+    return lambda text: encoding.encode(text, allowed_special="all")
 
 
 class Packer:
@@ -114,7 +123,7 @@ class Packer:
             yield from self._fill()
 
 
-def pack(docs: DataFrame, ranks_file: bytes, max_tokens: int = 1024, max_segments: int = 128,
+def pack(docs: DataFrame, words: Vocabulary, max_tokens: int = 1024, max_segments: int = 128,
          max_loss: int | None = None, prompt: str | None = None, window: int = 256) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -131,7 +140,7 @@ def pack(docs: DataFrame, ranks_file: bytes, max_tokens: int = 1024, max_segment
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(ranks_file), Packer(*limits, window)
+        encode, packer = encoder(words), Packer(*limits, window)
         first = TaskContext.get().partitionId() << 40
         kinds, out = None, []
 
@@ -162,10 +171,11 @@ def pack(docs: DataFrame, ranks_file: bytes, max_tokens: int = 1024, max_segment
         run, f"doc_id {kind}, " + ", ".join(f"{n} long" for n in names[1:]))
 
 
-def vocabulary(folder: str | None = None) -> bytes:
+def vocabulary(folder: str | None = None) -> Vocabulary:
     """The byte-pair vocabulary in ``folder`` (default: the environment's TOKENIZER_DIR), read once where the job starts."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as whole:
+        return Vocabulary(ranks.read(), {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]})
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
