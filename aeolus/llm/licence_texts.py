@@ -1,4 +1,10 @@
-"""Licence texts and the short notices that name a licence, as published; years and holders are left out."""
+"""Licence texts and the short notices that name a licence, as published; years and holders are left out.
+
+Long licences lie in ``licence_files``, one file for each, named by the licence.
+"""
+
+import re
+from importlib.resources import files
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
 INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
@@ -68,3 +74,40 @@ permission.
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+# Titles that licence files put above the texts in TEXTS.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License"],
+}
+# Where a copy may begin that leaves out the title of the file.
+STARTS = {"Apache-2.0": ["TERMS AND CONDITIONS FOR USE"], "CC0-1.0": ["CC0 1.0 Universal", "Statement of Purpose"], "MPL-2.0": ["1. Definitions"]}
+TERMS_END = "END OF TERMS AND CONDITIONS"  # advice on using the licence follows, which copies often leave out
+# The publisher of the GNU licences has moved; each copy has the address of its time.
+ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>"]
+
+
+def _copies(licence: str, text: str) -> set[str]:
+    """The usual forms in which the long text of a licence is copied."""
+    forms = {text} | {text[text.index(start):] for start in STARTS.get(licence, [])}
+    forms |= {form[:form.index(TERMS_END) + end] for form in forms if TERMS_END in form for end in (0, len(TERMS_END))}
+    forms |= {re.sub(r"Copyright \[yyyy\].*", "", form) for form in forms}  # filled in, it is a copyright line
+    return forms | {re.sub(ADDRESS, address, form) for form in forms for address in ADDRESSES}
+
+
+def published_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every known text, with and without its usual headings, list numbers and endings."""
+    found = set(TEXTS)
+    for licence, text in TEXTS:
+        if "\n" in text:  # a notice of one line has no heading
+            bodies = {text, re.sub(r"(?m)^\d\. ", "", text)}
+            found |= {(licence, f"{heading}\n\n{body}") for heading in ["", *HEADINGS[licence]] for body in bodies}
+    for file in files("aeolus.llm").joinpath("licence_files").iterdir():
+        licence = file.name.removesuffix(".txt")
+        found |= {(licence, text) for text in _copies(licence, file.read_text(encoding="utf-8"))}
+    return sorted(found)

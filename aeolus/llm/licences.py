@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeolus.llm.licence_texts import TEXTS
+from aeolus.llm.licence_texts import published_texts
 from aeolus.llm.text import bind, read_documents
 
 # Spellings that licence texts use for the same word, after punctuation has become a space.
 SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "non infringement": "noninfringement",
-    "organis": "organiz", "authoris": "authoriz", "recognis": "recogniz", "favour": "favor", "whilst": "while",
+    "organis": "organiz", "authoris": "authoriz", "recognis": "recogniz", "favour": "favor", "whilst": "while", "https ": "http ",
     "acknowledgment": "acknowledgement", "copyright owner": "copyright holder", "merchantibility": "merchantability",
 }
 # A copyright line starts so and names a year or a holder, or reserves all rights.
@@ -43,7 +43,7 @@ def digest_of(lines: Column) -> Column:
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """(licence, digest) of the known licence texts."""
-    rows = spark.createDataFrame(texts or TEXTS, "licence string, text string")
+    rows = spark.createDataFrame(texts or published_texts(), "licence string, text string")
     return rows.select("licence", digest_of(canonical_lines(F.col("text"))).alias("digest")).dropDuplicates(["digest"])
 
 
