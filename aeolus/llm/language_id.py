@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeolus.llm.arrays import MIX, letter_points, summed_counts
-from aeolus.llm.text import read_documents
+from aeolus.llm.text import join_small, read_documents
 
 N = 4          # characters in an n-gram
 SEEDS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))  # odd factors, one for each hash function
@@ -76,21 +76,18 @@ class Filters:
         return self.languages[best], float(counts[best] / max(counts.sum(), 1.0))
 
 
-def learn(labelled: DataFrame, per_language: int = 2000, max_languages: int = 256, min_share: float = 1e-5,
+def learn(labelled: DataFrame, per_language: int = 2000, min_share: float = 1e-5,
           rival_share: float = 0.2, slot_bits: int = 20) -> Filters:
     """Filters from ``labelled`` (doc_id, text, lang).
 
-    Uses the ``per_language`` documents with the smallest hashed doc_id of each of the
-    ``max_languages`` languages with most documents.  An n-gram belongs to a language if it
+    Uses the ``per_language`` documents with the smallest hashed doc_id of every language.  An n-gram belongs to a language if it
     makes up ``min_share`` of the language's n-grams, and ``rival_share`` of the share it has
     in any other language, so quotations in a foreign language leave no mark.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    languages = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages).select("lang")
     draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").join(F.broadcast(languages), "lang").withColumn("place", F.row_number().over(draw))
-              .where(F.col("place") <= per_language).select("doc_id", "lang"))
-    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")  # per_language * max_languages keys at most
+    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_language)
+    sample = join_small(known, chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi", most_rows=500_000)
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -103,13 +100,12 @@ def learn(labelled: DataFrame, per_language: int = 2000, max_languages: int = 25
 
     counts = sample.select("lang", "text").mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    members = (counts.join(F.broadcast(totals), "lang").withColumn("share", F.col("n") / F.col("total"))
+    members = (join_small(counts, totals, "lang").withColumn("share", F.col("n") / F.col("total"))
                .where(F.col("share") >= min_share)  # leaves 1 / min_share rows of each language at most
                .withColumn("most", F.max("share").over(Window.partitionBy("code")))
                .where(F.col("share") >= rival_share * F.col("most")))
-    table = members.select("lang", "code").toArrow()
-    names, codes = np.array(table["lang"].to_pylist(), dtype=object), table["code"].to_numpy().view(np.uint64)
-    return Filters.of({name: codes[names == name] for name in set(names)}, slot_bits)
+    table = members.groupBy("lang").agg(F.collect_list("code").alias("codes")).toArrow()
+    return Filters.of({name.as_py(): codes.values.to_numpy().view(np.uint64) for name, codes in zip(*table.columns)}, slot_bits)
 
 
 def predict(docs: DataFrame, filters: Filters) -> DataFrame:

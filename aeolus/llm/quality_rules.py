@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeolus.llm.text import WORD, bind, read_documents
+from aeolus.llm.text import WORD, bind, join_small, read_documents
 from aeolus.operators.frames import computed_once, cut_lineage
 
 CLASSES = {"upper": r"\p{Lu}", "digit": "[0-9]", "symbol": "[#*$%&|<>]", "mark": r"[.,;:!?'\x22()-]", "letter": r"\p{Ll}"}
@@ -85,19 +85,17 @@ def fails_base(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
 
 
-def language_references(measured: DataFrame, common_words: int = 30, max_languages: int = 256) -> DataFrame:
+def language_references(measured: DataFrame, common_words: int = 30) -> DataFrame:
     """Reference histograms of each language, over all documents that pass the base rules.
 
-    One row for each of the ``max_languages`` languages with most documents, so the
-    table has a fixed size bound.  ``class_reference`` holds each class's median share,
-    which unusual documents do not move; ``common`` holds (word, share of all words).
+    ``class_reference`` holds each class's median share, which unusual documents do not
+    move; ``common`` holds (word, share of all words).
     """
     usable = measured.where(~fails_base(F.col("n_words"), F.col("n_repeat_words")) & F.col("lang").isNotNull())
     totals = usable.groupBy("lang").agg(
-        F.count("*").alias("n_docs"), F.sum("n_words").alias("total"),
+        F.sum("n_words").alias("total"),
         F.array(*[F.percentile_approx(F.col("classes")[i] / F.col("word_chars"), 0.5, 1000)
                   for i in range(len(CLASSES) + 1)]).alias("class_reference"))
-    totals = totals.orderBy(F.desc("n_docs"), "lang").limit(max_languages)
     words = usable.select("lang", F.explode("short_words").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     common = (words.withColumn("place", F.row_number().over(first)).where(F.col("place") <= common_words)
@@ -133,7 +131,7 @@ def judge(docs: DataFrame, max_class_distance: float = 0.2, max_word_distance: f
     """
     measured = cut_lineage(measure(docs))
     references = cut_lineage(language_references(measured))
-    joined = (measured.join(F.broadcast(references), "lang", "left")  # at most max_languages small rows
+    joined = (join_small(measured, references, "lang", "left")
               .withColumn("all_references", references.agg(F.collect_list("class_reference")).scalar()))
     nearest = F.array_min(F.transform("all_references", lambda r: jensen_shannon(F.col("classes"), r)))
     short = F.col("short_words")
