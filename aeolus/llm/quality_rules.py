@@ -120,6 +120,28 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(bind(total(p), lambda a: bind(total(q), lambda b: divergence(a, b))), F.lit(0.0)))
 
 
+def common_word_distance(short: Column, n_words: Column, common: Column) -> Column:
+    """Distance of a text's use of the ``common`` words of a language from their shares in that language."""
+    counts = F.transform(common, lambda c: (F.size(short) - F.size(F.array_remove(short, c["word"]))).cast("double"))
+    with_rest = lambda x, whole: F.concat(x, F.array(F.greatest(whole - F.aggregate(x, F.lit(0.0), lambda a, v: a + v), F.lit(0.0))))
+    return jensen_shannon(bind(counts, lambda x: with_rest(x, n_words.cast("double"))),
+                          bind(F.transform(common, lambda c: c["share"]), lambda x: with_rest(x, F.lit(1.0))))
+
+
+def word_limits(scored: DataFrame, references: DataFrame, otherwise: float) -> DataFrame:
+    """(word_lang, word_limit): the largest accepted common-word distance of each language.
+
+    It lies just below the distance of a text without any common word.  Where the language's
+    own documents usually lie that far too, common words tell nothing and ``otherwise`` holds.
+    """
+    without = references.select("lang", common_word_distance(F.array().cast("array<string>"), F.lit(1), F.col("common")).alias("without"))
+    own = (scored.where(F.col("lang").isNotNull() & ~F.col("base_failed")).groupBy("lang")
+           .agg(F.percentile_approx("word_distance", [0.1, 0.5], 1000).alias("q")))
+    usual = F.col("q")[1] + 2 * (F.col("q")[1] - F.col("q")[0])
+    return without.join(own, "lang").select(F.col("lang").alias("word_lang"), F.when(
+        usual < 0.95 * F.col("without"), 0.95 * F.col("without")).otherwise(otherwise).alias("word_limit"))
+
+
 def judge(docs: DataFrame, max_class_distance: float = 0.2, max_word_distance: float = 0.45,
           min_chars: int = 200, min_words: int = 50) -> DataFrame:
     """One row per document with its counts, both distances and the verdict.
@@ -127,29 +149,29 @@ def judge(docs: DataFrame, max_class_distance: float = 0.2, max_word_distance: f
     A distance is only judged on a document of at least ``min_chars`` word characters
     or ``min_words`` words, because short texts vary by chance.  A document whose
     language is null or has no reference is judged by the base rules and by the
-    reference its characters are nearest to.  Null and empty texts have no words and fail.
+    references its characters and its common words are nearest to.  ``max_word_distance``
+    holds for languages that common words do not tell apart (see ``word_limits``).
+    Null and empty texts have no words and fail.
     """
     measured = cut_lineage(measure(docs))
     references = cut_lineage(language_references(measured))
     joined = (join_small(measured, references, "lang", "left")
-              .withColumn("all_references", references.agg(F.collect_list("class_reference")).scalar()))
-    nearest = F.array_min(F.transform("all_references", lambda r: jensen_shannon(F.col("classes"), r)))
-    short = F.col("short_words")
-    own_counts = F.transform("common", lambda c: (F.size(short) - F.size(F.array_remove(short, c["word"]))).cast("double"))
-    with_rest = lambda x, whole: F.concat(x, F.array(F.greatest(whole - F.aggregate(x, F.lit(0.0), lambda a, v: a + v), F.lit(0.0))))
-    word_distance = jensen_shannon(
-        bind(own_counts, lambda x: with_rest(x, F.col("n_words").cast("double"))),
-        bind(F.transform("common", lambda c: c["share"]), lambda x: with_rest(x, F.lit(1.0))))
-    scored = computed_once(joined.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        fails_base(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"),
+              .withColumn("all_references", references.agg(F.collect_list(F.struct("lang", "class_reference", "common"))).scalar()))
+    nearest = F.array_min(F.transform("all_references", lambda r: jensen_shannon(F.col("classes"), r["class_reference"])))
+    to_words = lambda common, lang: F.struct(
+        common_word_distance(F.col("short_words"), F.col("n_words"), common).alias("distance"), lang.alias("lang"))
+    word = F.when(F.col("n_words") >= min_words, F.when(F.col("common").isNotNull(), to_words(F.col("common"), F.col("lang")))
+                  .otherwise(F.array_min(F.transform("all_references", lambda r: to_words(r["common"], r["lang"])))))
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    scored = cut_lineage(computed_once(joined.select(
+        *counts, "lang", fails_base(F.col("n_words"), F.col("n_repeat_words")).alias("base_failed"),
         F.coalesce(F.when(F.col("word_chars") >= min_chars, F.coalesce(
             jensen_shannon(F.col("classes"), F.col("class_reference")), nearest)), F.lit(0.0)).alias("class_distance"),
-        F.coalesce(F.when((F.col("n_words") >= min_words) & F.col("common").isNotNull(), word_distance), F.lit(0.0)).alias("word_distance")))
-    return scored.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        word.alias("word"))).select("*", F.coalesce("word.distance", F.lit(0.0)).alias("word_distance"), F.col("word.lang").alias("word_lang")).drop("word"))
+    return join_small(scored, word_limits(scored, references, max_word_distance), "word_lang", "left").select(
+        *counts, "base_failed",
         (~F.col("base_failed") & (F.col("class_distance") <= max_class_distance)
-         & (F.col("word_distance") <= max_word_distance)).alias("kept"),
+         & (F.col("word_distance") <= F.coalesce("word_limit", F.lit(max_word_distance)))).alias("kept"),
         "class_distance", "word_distance")
 
 
