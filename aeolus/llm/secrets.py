@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeolus.llm.text import bind, read_documents
@@ -27,22 +27,31 @@ FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionar
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """One row for each different candidate of a document: doc_id, source, value, before, after, start, copies.
+    """One row for each occurrence of a candidate: doc_id, source, value, before, after, start, copies.
 
-    ``start`` is the 0-based character where the value first occurs and ``copies`` how often it
-    is a candidate.  Null and empty texts have none; a repeated row is scanned again.
+    ``start`` is the occurrence's 0-based character and ``copies`` how often its value is a
+    candidate in the text.  Null and empty texts have none; a repeated row is scanned again.
     """
-    parts = docs.select("doc_id", F.col("source").cast("string").alias("source"), "text",
-                        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values")).where(F.size("values") > 0)
-
-    def found(between: Column) -> Column:
-        return F.transform(F.array_distinct(F.col("values")), lambda value: bind(
-            F.array_position(F.col("values"), value).cast("int"), lambda i: F.struct(
-                value.alias("value"), F.right(between[i - 1], F.lit(NEAR)).alias("before"), F.left(between[i], F.lit(NEAR)).alias("after"),
-                (F.instr(F.col("text"), value) - 1).alias("start"),
-                (F.size(F.col("values")) - F.size(F.array_remove(F.col("values"), value))).alias("copies"))))
-
-    return parts.select("doc_id", "source", F.inline(bind(F.split("text", CANDIDATE, -1), found)))
+    parts = docs.select("doc_id", F.col("source").cast("string").alias("source"),
+                        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"),
+                        F.split("text", CANDIDATE, -1).alias("between")).where(F.size("values") > 0)
+    values, between, block = F.col("values"), F.col("between"), 64
+    total = lambda sizes: F.aggregate(sizes, F.lit(0), lambda a, n: a + n)
+    many = lambda value: F.size(values) - F.size(F.array_remove(values, value))
+
+    def found(sizes: Column, blocks: Column, copies: Column) -> Column:
+        """``sizes`` are the characters up to each candidate's end, from the end before; ``blocks`` their sums."""
+        return F.transform(values, lambda value, i: F.struct(
+            value.alias("value"), F.right(between[i], F.lit(NEAR)).alias("before"), F.left(between[i + 1], F.lit(NEAR)).alias("after"),
+            (total(F.slice(blocks, 1, F.floor(i / block).cast("int"))) + total(F.slice(sizes, i - i % block + 1, i % block))
+             + F.char_length(between[i])).alias("start"), copies[value].alias("copies")))
+
+    sized = F.transform(values, lambda value, i: F.char_length(between[i]) + F.char_length(value))
+    summed = lambda sizes: F.transform(F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / block).cast("int")),
+                                       lambda b: total(F.slice(sizes, b * block + 1, F.lit(block))))
+    counted = bind(F.array_distinct(values), lambda x: F.map_from_arrays(x, F.transform(x, many)))
+    return parts.select("doc_id", "source", F.inline(bind(sized, lambda sizes: bind(
+        summed(sizes), lambda blocks: bind(counted, lambda copies: found(sizes, blocks, copies))))))
 
 
 def add_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -125,12 +134,16 @@ class SecretScanner:
         return cls(Pipeline(stages=stages).fit(add_features(findings, dictionary)), dictionary)
 
     def find(self, docs: DataFrame, least: float = 0.5) -> DataFrame:
-        """Candidates that are secrets with a probability of at least ``least``."""
+        """All occurrences of the values that are secrets with a probability of at least ``least``.
+
+        A value is as likely a secret as the most suspicious of its occurrences in the document.
+        """
         found = candidates(docs)
         scored = (found.where("false").withColumn("probability", F.lit(0.0)) if self.model is None else
                   self.model.transform(add_features(found, self.dictionary)).withColumn("probability", vector_to_array("probability")[1]))
-        return scored.where(F.col("probability") >= least).select(
-            "doc_id", "start", F.length("value").alias("length"), "copies", "value", "probability")
+        return scored.select(
+            "doc_id", "start", F.length("value").alias("length"), "copies", "value",
+            F.max("probability").over(Window.partitionBy("doc_id", "value")).alias("probability")).where(F.col("probability") >= least)
 
     def mask(self, docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         """``docs`` with every secret replaced by ``mark``; all else is unchanged."""
@@ -147,6 +160,6 @@ def scanner_for(docs: DataFrame, sample: int = 2000) -> SecretScanner:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in all documents: where each starts, its length and how often it occurs."""
+    """Secrets in all documents: where each occurrence starts, its length and how often it occurs."""
     docs = read_documents(spark, tables_dir)
     return scanner_for(docs).find(docs)
