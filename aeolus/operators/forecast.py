@@ -66,13 +66,17 @@ def decode_responses(bodies: DataFrame, body="content") -> DataFrame:
         F.when(valid, F.regexp_replace(text, r"[\r\n]+", " ")).alias("doc"))
 
 
-def parsed_documents(listing: DataFrame) -> DataFrame:
-    """Valid '.json' documents parsed with the declared schema (``path`` and ``d`` kept)."""
+def checked_documents(listing: DataFrame) -> DataFrame:
+    """The '.json' files parsed with the declared schema: ``path`` and ``d``, NULL unless valid."""
     text = utf8_text("content")
     valid = is_json_object(whole_json(text))
-    docs = (listing.where(is_document_path())
-            .select("path", F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d")))
-    return computed_once(docs).where(F.col("d").isNotNull())
+    return computed_once(listing.where(is_document_path())
+                         .select("path", F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d")))
+
+
+def parsed_documents(listing: DataFrame) -> DataFrame:
+    """Valid '.json' documents parsed with the declared schema (``path`` and ``d`` kept)."""
+    return checked_documents(listing).where(F.col("d").isNotNull())
 
 
 def _days(d="d") -> Column:

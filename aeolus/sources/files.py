@@ -69,6 +69,11 @@ def write_extract(df: DataFrame, out: str, run_id: str) -> None:
      .option("header", True).csv(out))
 
 
+def replace_extract(df: DataFrame, part: str) -> None:
+    """Write an extract's rows as the whole content of one of its folders, in the format of ``write_extract``."""
+    escape_text(df).write.mode("overwrite").options(**VERBATIM_CSV).option("header", True).csv(part)
+
+
 def read_extract(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """An extract folder read back with its header, a declared schema and the run partition."""
     return unescape_text(spark.read.option("header", True).options(**VERBATIM_CSV)

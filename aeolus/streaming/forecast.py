@@ -1,13 +1,19 @@
-"""Incremental forecast ETL: each newly landed file processed exactly once."""
+"""Incremental forecast ETL: each newly landed file goes into exactly one run's extracts."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeolus.operators import forecast as ops
+from aeolus.operators.frames import cut_lineage
 from aeolus.sources import files
-from aeolus.streaming.sinks import DEFAULT_TRIGGER, EVERY_AGE, start_file_sink
+from aeolus.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, EVERY_AGE
+
+EXTRACTS = {"wind": ("time string, wind_kph double, wind_degree int, temp_c double", ops.wind_hours),
+            "heat": ("time string, windchill_c double, heatindex_c double, feelslike_c double", ops.heat_hours)}
 
 
 def landed_files_stream(spark: SparkSession, inbox: str, key_root: str | None = None,
@@ -30,18 +36,58 @@ def landed_files_stream(spark: SparkSession, inbox: str, key_root: str | None =
     return files.listing_from_binary_files(reader.load(inbox), key_root)
 
 
-def ingest_new_files(spark: SparkSession, inbox: str, out: str, checkpoint: str,
+def _run_of_batch(spark: SparkSession, out: str, number: int, run_id: str) -> str:
+    """The run that began the batch: ``run_id``, unless an earlier run began it and failed."""
+    path = f"{out}/runs/batch={number}"
+    try:
+        begun = spark.read.schema("run_id string").json(path).take(1)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        begun = []
+    if begun:
+        return begun[0].run_id
+    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("overwrite").json(path)
+    return run_id
+
+
+def write_batch(listing: DataFrame, out: str, part: str) -> None:
+    """Extract the files of ``listing`` into the folder ``part`` of every output, replacing a failed attempt.
+
+    The bodies are parsed once.  The wind and heat extracts are projected from the hourly rows as written.
+    """
+    spark, docs = listing.sparkSession, cut_lineage(ops.checked_documents(listing))
+    ops.flatten_documents(docs.where("d IS NOT NULL"), drop_last=True).write.mode("overwrite").parquet(f"{out}/hourly/{part}")
+    hourly = spark.read.parquet(f"{out}/hourly/{part}")
+    for name, (_, project) in EXTRACTS.items():
+        files.replace_extract(project(hourly, keep=()), f"{out}/{name}/{part}")
+    docs.where("d IS NULL").select("path").write.mode("overwrite").parquet(f"{out}/rejects/{part}")
+
+
+def ingest_new_files(spark: SparkSession, inbox: str, out: str, checkpoint: str, run_id: str,
                      key_root: str | None = None, archive_dir: str | None = None,
                      trigger: str = DEFAULT_TRIGGER,
                      max_files: int | None = None) -> StreamingQuery:
-    """Append the trimmed hourly rows of each new file to the one hourly sink ``out``."""
-    listing = landed_files_stream(spark, inbox, key_root, archive_dir, max_files)
-    return start_file_sink(ops.drop_last_hour(listing), out, checkpoint, trigger,
-                           name="forecast_extract_incremental")
+    """Extract the files that landed since the last run, under ``run_id=<run_id>``.
+
+    ``out`` gets ``hourly`` (Parquet, trimmed hourly rows), ``wind`` and ``heat`` (CSV with named
+    headers), ``rejects`` (paths of '.json' files that are not one valid JSON object) and
+    ``runs`` (which run took which batch).  The checkpoint ties every file to one batch; a batch
+    that failed part-way is repeated by the next run, in its old place.  A run without new files
+    writes nothing.
+    """
+    def write(listing: DataFrame, number: int) -> None:
+        write_batch(listing, out, f"run_id={_run_of_batch(spark, out, number, run_id)}/batch={number}")
+
+    writer = (landed_files_stream(spark, inbox, key_root, archive_dir, max_files).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint).queryName("forecast_extracts"))
+    writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
-def project_extracts(spark: SparkSession, hourly_sink: str, out: str, run_id: str) -> None:
-    """Write the wind and heat CSV extracts of the hourly sink under ``run_id``."""
-    hourly = spark.read.parquet(hourly_sink)
-    files.write_extract(ops.wind_hours(hourly, keep=()), f"{out}/wind", run_id)
-    files.write_extract(ops.heat_hours(hourly, keep=()), f"{out}/heat", run_id)
+def read_extracts(spark: SparkSession, out: str) -> DataFrame:
+    """All runs' extracts in one table: ``run_id``, ``extract`` ('wind' or 'heat'), and the columns of both."""
+    wind, heat = (files.read_extract(spark, f"{out}/{name}", schema).withColumn("extract", F.lit(name))
+                  for name, (schema, _) in EXTRACTS.items())
+    both = wind.unionByName(heat, allowMissingColumns=True)
+    return both.select("run_id", "extract", *dict.fromkeys((*ops.WIND_COLUMNS, *ops.HEAT_COLUMNS)))

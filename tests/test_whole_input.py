@@ -45,8 +45,8 @@ def test_a_late_file_with_an_old_modification_time_is_ingested_once(spark, data_
             file.write(body)
         at = 1_700_000_000 - age_days * 86_400
         os.utime(path, (at, at))
-        forecast_stream.ingest_new_files(spark, inbox, f"{root}/out", f"{root}/ckpt", trigger="available-now").awaitTermination()
-        return spark.read.parquet(f"{root}/out").count()
+        forecast_stream.ingest_new_files(spark, inbox, f"{root}/out", f"{root}/ckpt", name, trigger="available-now").awaitTermination()
+        return spark.read.parquet(f"{root}/out/hourly").count()
 
     assert [run("new", 0), run("old", 30)] == [1, 2]
 
