@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeolus.operators.frames import computed_once
 from aeolus.functions.payload import is_json_object, json_document, string_field, utf8_text, whole_json
+from aeolus.functions.timetext import parse_observation_time
+from aeolus.operators.frames import computed_once
 
 # The hourly measures copied from each forecast hour, with their types.
 HOUR_FIELDS = (
@@ -52,8 +53,8 @@ def with_document(listing: DataFrame) -> DataFrame:
             .withColumn("doc", F.when(F.col("valid"), F.col("doc"))))
 
 
-def decode_responses(bodies: DataFrame, body="content") -> DataFrame:
-    """Validate raw bodies as UTF-8 JSON objects; re-serialise valid ones on one line.
+def decode_responses(bodies: DataFrame, body="content", keep=("path",)) -> DataFrame:
+    """``keep``, and whether each raw body is a UTF-8 JSON object; valid ones re-serialised on one line.
 
     Quotes are never swapped, so single-quoted pseudo-JSON is a reject while
     apostrophes inside valid documents survive.  JSON strings cannot hold raw
@@ -62,21 +63,21 @@ def decode_responses(bodies: DataFrame, body="content") -> DataFrame:
     text = utf8_text(body)
     valid = is_json_object(whole_json(text))
     return bodies.select(
-        "path", valid.alias("valid"),
+        *keep, valid.alias("valid"),
         F.when(valid, F.regexp_replace(text, r"[\r\n]+", " ")).alias("doc"))
 
 
-def checked_documents(listing: DataFrame) -> DataFrame:
-    """The '.json' files parsed with the declared schema: ``path`` and ``d``, NULL unless valid."""
+def checked_documents(listing: DataFrame, keep=("path",)) -> DataFrame:
+    """The '.json' files parsed with the declared schema: ``keep`` and ``d``, NULL unless valid."""
     text = utf8_text("content")
     valid = is_json_object(whole_json(text))
     return computed_once(listing.where(is_document_path())
-                         .select("path", F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d")))
+                         .select(*keep, F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d")))
 
 
-def parsed_documents(listing: DataFrame) -> DataFrame:
-    """Valid '.json' documents parsed with the declared schema (``path`` and ``d`` kept)."""
-    return checked_documents(listing).where(F.col("d").isNotNull())
+def parsed_documents(listing: DataFrame, keep=("path",)) -> DataFrame:
+    """Valid '.json' documents parsed with the declared schema (``keep`` and ``d``)."""
+    return checked_documents(listing, keep).where(F.col("d").isNotNull())
 
 
 def _days(d="d") -> Column:
@@ -167,6 +168,22 @@ def dedupe_by_time(located: DataFrame) -> DataFrame:
             .select("location_name", "time", "k.path", "k.wind_kph", "k.wind_degree", "k.temp_c"))
 
 
+def newest_forecasts(listing: DataFrame) -> DataFrame:
+    """The newest complete wind row of every (location_name, forecast_time), with its ``modified_at``.
+
+    Rows without a location, a valid time or any of the three wind measures are left out.  Of
+    the rest the file landed last counts, then the greatest path, then the last in the document.
+    """
+    docs = parsed_documents(listing, ("path", "modified_at")).withColumn("location_name", F.col("d.location.name"))
+    hours = flatten_documents(docs, drop_last=True, carry=("location_name", "modified_at"))
+    timed = computed_once(hours.select("location_name", parse_observation_time("time").alias("forecast_time"), "modified_at",
+                                       *POSITION_COLUMNS, *WIND_COLUMNS[1:]))
+    needed = [F.col(c).isNotNull() for c in ("location_name", "forecast_time", *WIND_COLUMNS[1:])]
+    newest = F.max(F.struct("modified_at", *POSITION_COLUMNS, *WIND_COLUMNS[1:]))
+    return (timed.where(reduce(lambda a, b: a & b, needed)).groupBy("location_name", "forecast_time").agg(newest.alias("k"))
+            .select("location_name", "forecast_time", "k.modified_at", *[f"k.{c}" for c in WIND_COLUMNS[1:]]))
+
+
 def file_audit(listing: DataFrame) -> DataFrame:
     """Account for every landed file: read, skipped or rejected; hours; earliest byte copy.
 
@@ -212,8 +229,6 @@ def forecast_skill(best_hours: DataFrame, observations: DataFrame) -> DataFrame:
     sides are keyed by site and hour, so each key holds a handful of rows
     whatever a site's share of the data.
     """
-    from aeolus.functions.timetext import parse_observation_time
-
     fc = (best_hours.where(F.col("wind_kph").isNotNull() & F.col("location_name").isNotNull())
           .select(F.col("location_name").alias("name"),
                   parse_observation_time("time").alias("hour"), "wind_kph")

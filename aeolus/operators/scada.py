@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeolus.functions.power import clamp_power
+from aeolus.operators.frames import cut_lineage
+from aeolus.operators.timeseries import clock_micros
 
 SCADA_COLUMNS = ("turbine_id", "date_time", "ot_avg", "wa_c_avg", "wind_speed", "p_avg", "q_avg")
 
@@ -64,6 +66,18 @@ def split_fraction(seed: int, key_cols) -> Column:
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """``df`` with ``_copy``, which numbers equal rows from 1; then no two rows are equal."""
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies"))
+
+
+def random_folds(df: DataFrame, folds: int, seed: int = 42, out="fold") -> DataFrame:
+    """Deal every row to one of ``folds`` at random under ``seed``, numbered from 0."""
+    number = F.floor(split_fraction(seed, [*df.columns, "_copy"]) * folds).cast("int")
+    return numbered_rows(df).withColumn(out, number).drop("_copy")
+
+
 def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
                  key=None, out="split") -> DataFrame:
     """Label each row 'train' or 'test' at random under ``seed``.
@@ -77,9 +91,7 @@ def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
     part = lambda cols: F.when(split_fraction(seed, cols) < cut, "train").otherwise("test")
     if key:
         return df.withColumn(out, part([key] if isinstance(key, str) else list(key)))
-    numbered = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    return numbered.withColumn(out, part([*df.columns, "_copy"])).drop("_copies", "_copy")
+    return numbered_rows(df).withColumn(out, part([*df.columns, "_copy"])).drop("_copy")
 
 
 def split_history(history: DataFrame, seed: int = 42) -> DataFrame:
@@ -135,3 +147,49 @@ def power_curve(history: DataFrame, bin_width: float = 0.5) -> DataFrame:
                  F.round(F.stddev_pop(p), 6).alias("sd_power"),
                  F.min(p).alias("min_power"),
                  F.max(p).alias("max_power")))
+
+
+def turbine_performance(history: DataFrame, bin_width: float = 0.5) -> DataFrame:
+    """Per turbine and month: mean power, and what the whole fleet delivers at the same wind speeds.
+
+    Readings need a wind speed and a power label, and repeats count once.  They are summed per
+    turbine, month and wind-speed step before the fleet's mean of each step is joined, so a
+    common wind speed is no hot key.
+    """
+    readings = (history.where(F.col("wind_speed").isNotNull() & F.col("p_avg").isNotNull())
+                .select("turbine_id", "date_time", "wind_speed", "p_avg").distinct())
+    step = F.floor(F.col("wind_speed") / bin_width)
+    sums = cut_lineage(readings.groupBy("turbine_id", F.trunc(F.col("date_time").cast("date"), "month").alias("month"), step.alias("step"))
+                       .agg(F.count(F.lit(1)).alias("n"), F.sum(clamp_power("p_avg")).alias("power")))
+    fleet = sums.groupBy("step").agg((F.sum("power") / F.sum("n")).alias("fleet_power"))
+    per_month = (sums.join(fleet, "step").groupBy("turbine_id", "month")
+                 .agg(F.sum("n").alias("n_readings"), (F.sum("power") / F.sum("n")).alias("mean_power"),
+                      (F.sum(F.col("n") * F.col("fleet_power")) / F.sum("n")).alias("expected_power")))
+    return per_month.withColumn("performance", F.when(F.col("expected_power") != 0, F.col("mean_power") / F.col("expected_power")))
+
+
+def turbine_energy(history: DataFrame, longest_minutes: int = 10) -> DataFrame:
+    """Energy and measured hours per turbine and calendar day.
+
+    A reading's power holds until the turbine's next reading, but for ``longest_minutes`` at
+    most; of several readings at one time the largest power counts.  Each turbine's readings
+    are ordered within an hour; those of the hour's first minutes also stand at the end of the
+    hour before, so no turbine is ever sorted in one task.
+    """
+    if not 0 < longest_minutes <= 60:
+        raise ValueError("longest_minutes must lie between 1 and 60")
+    longest = longest_minutes * 60_000_000
+    at = clock_micros("date_time")
+    readings = (history.where("p_avg IS NOT NULL").groupBy("turbine_id", at.alias("at")).agg(F.max("p_avg").alias("p_avg"))
+                .select("turbine_id", "at", clamp_power("p_avg").alias("power")))
+    hour, day = 3_600_000_000, 86_400_000_000
+    own = F.floor(F.col("at") / hour)
+    placed = readings.select("*", F.explode(F.array_distinct(F.array(own, F.floor((F.col("at") - longest) / hour)))).alias("hour"))
+    after = F.lead("at").over(Window.partitionBy("turbine_id", "hour").orderBy("at"))
+    held = (placed.withColumn("end", F.least(F.coalesce(after, F.col("at") + longest), F.col("at") + longest))
+            .where(F.col("hour") == own))
+    first, last = F.floor(F.col("at") / day), F.floor((F.col("end") - 1) / day)  # a stretch over midnight counts on both days
+    parts = held.select("turbine_id", "power", "at", "end", F.explode(F.sequence(first, last)).alias("day"))
+    hours = (F.least(F.col("end"), (F.col("day") + 1) * day) - F.greatest(F.col("at"), F.col("day") * day)) / hour
+    return (parts.select("turbine_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "power", hours.alias("hours"))
+            .groupBy("turbine_id", "day").agg(F.sum("hours").alias("measured_hours"), F.sum(F.col("power") * F.col("hours")).alias("energy_kwh")))

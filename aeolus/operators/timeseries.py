@@ -19,6 +19,7 @@ from aeolus.operators.frames import cut_lineage
 KEYS = ("series_id",)
 SPLIT_CUTOFF = "2019-05-31 00:00:00"
 _EPOCH_DAY = "1970-01-01"
+GRID_BLOCK = 4096  # hours of a series that are made together
 
 
 def hour_index(ts="hour_start") -> Column:
@@ -32,6 +33,12 @@ def hour_index(ts="hour_start") -> Column:
     return days * 24 + F.hour(c).cast("long")
 
 
+def clock_micros(ts: str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, by the clock and free of any zone."""
+    seconds = F.date_part(F.lit("SECOND"), F.col(ts)) * 1_000_000
+    return hour_index(ts) * 3_600_000_000 + F.minute(ts).cast("bigint") * 60_000_000 + seconds.cast("bigint")
+
+
 def hour_start_of(index: Column) -> Column:
     """Zone-less start of the hour with the given index."""
     day = F.date_add(F.lit(_EPOCH_DAY).cast("date"), F.floor(index / 24).cast("int"))
@@ -87,13 +94,18 @@ def fill_missing_hours(hourly: DataFrame, keys=KEYS, fill: float = 0.0) -> DataF
 
     The hour grid is generated from the per-key bounds (one small row per
     key) and left-joined to the sums on key and hour, which spreads evenly
-    over the shuffle however long a series is.
+    over the shuffle however long a series is.  Blocks of hours are dealt out
+    before they are expanded, so one reading dated centuries off costs no task
+    more than its share.
     """
     keys = list(keys)
     hourly = cut_lineage(hourly)  # small beside the readings, and needed for the bounds and for the join
     h = hour_index(F.col("hour_start"))
     bounds = hourly.groupBy(*keys).agg(F.min(h).alias("_lo"), F.max(h).alias("_hi"))
-    grid = (bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_h"))
+    blocks = (bounds.select(*keys, "_hi", F.explode(F.sequence("_lo", "_hi", F.lit(GRID_BLOCK).cast("bigint"))).alias("_lo"))
+              .repartition(*keys, "_lo"))
+    end = F.least(F.col("_hi"), F.col("_lo") + GRID_BLOCK - 1)
+    grid = (blocks.select(*keys, F.explode(F.sequence(F.col("_lo"), end)).alias("_h"))
             .select(*keys, hour_start_of(F.col("_h")).alias("hour_start")))
     return (grid.join(hourly, [*keys, "hour_start"], "left")
             .select(*keys, "hour_start",

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeolus.ml import day_ahead
 from aeolus.ml import load_forecaster as lf
 from aeolus.operators import timeseries as ts
 from aeolus.operators.frames import cut_lineage
@@ -178,10 +179,15 @@ def loss_curve(spark: SparkSession, tables_dir: str, rounds: int = lf.ROUNDS) ->
 
 
 def _predictions(t: TrainedForecaster) -> DataFrame:
-    scored = lf.score_windows(t.inputs.windows, t.models)
-    mw = ts.destandardize(scored, t.inputs.scaler, cols=("target", "predicted_z"))
-    return mw.select("series_id", "split", "hour_start", F.col("target").alias("actual"),
-                     F.col("predicted_z").alias("predicted"))
+    """Every window in MW; a series with too little history for a model is predicted at its mean."""
+    models = t.inputs.scaler.select("series_id", "mean", "scale").join(t.models, "series_id", "left")
+
+    def mw(c):
+        return F.col(c) * F.col("scale") + F.col("mean")
+
+    return lf.score_windows(t.inputs.windows, models).select(
+        "series_id", "split", "hour_start", mw("target").alias("actual"),
+        F.coalesce(mw("predicted_z"), F.col("mean")).alias("predicted"))
 
 
 def forecast_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,17 +246,8 @@ def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = No
         .write.mode("overwrite").parquet(f"{out}/loss_curve")
     lf.final_models(rounds_df).join(spark.read.parquet(f"{out}/scaler"), "series_id") \
         .write.mode("overwrite").parquet(f"{out}/models")
-    models = spark.read.parquet(f"{out}/models")
-    test = t.inputs.windows.where(F.col("split") == "test")
-    # A series with too little history for a model keeps its scaler and is predicted at its mean.
-    scaled = spark.read.parquet(f"{out}/scaler").select("series_id", "mean", "scale")
-    scored = lf.score_windows(test, scaled.join(models.select("series_id", "coef"), "series_id", "left"))
-
-    def mw(c):
-        return F.col(c) * F.col("scale") + F.col("mean")
-
-    scored.select("series_id", F.col("hour_start").alias("start"), mw("target").alias("actual"),
-                  F.coalesce(mw("predicted_z"), F.col("mean")).alias("predicted")) \
+    saved = TrainedForecaster(t.inputs, t.roles, rounds_df, spark.read.parquet(f"{out}/models").select("series_id", "coef"))
+    _predictions(saved).where(F.col("split") == "test").drop("split").withColumnRenamed("hour_start", "start") \
         .write.mode("overwrite").parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     timeline = ts.fill_missing_hours(_all_hour_sums(spark, tables_dir, t.inputs.hours, cutoff))
@@ -261,6 +258,33 @@ def load_forecast_run(spark: SparkSession, tables_dir: str, out: str | None = No
     return predictions
 
 
+def load_day_ahead_run(spark: SparkSession, tables_dir: str, out: str | None = None,
+                       first_day: str = CUTOFF[:10]) -> DataFrame:
+    """At each midnight from ``first_day`` on, all 24 hours of the coming day for every series, in MW.
+
+    Covers every day that lies on a series' timeline whole, as does the day before it.  Models
+    see only days before ``first_day``; a prediction sees only hours before its midnight.  Writes
+    ``models`` (weights with scaler statistics) and ``predictions`` under ``out``.
+    """
+    out = out or scratch_dir(spark, "day-ahead")
+    hours = cut_lineage(fill_missing_hours(spark, tables_dir))
+    scaler = ts.fit_scaler(hours.where(F.col("hour_start") < F.lit(first_day).cast("timestamp_ntz")))
+    rows = day_ahead.forecast_hours(ts.standardize(hours, scaler))
+    known = F.col("day") < F.lit(first_day).cast("date")
+    scaler.join(day_ahead.train(rows.where(known)), "series_id", "left").write.mode("overwrite").parquet(f"{out}/models")
+    models = spark.read.parquet(f"{out}/models").select("series_id", "mean", "scale", "weights")
+
+    def mw(c):
+        return (F.col(c) * F.col("scale") + F.col("mean")).alias(c)
+
+    hour_start = ts.hour_start_of(ts.hour_index(F.col("day").cast("timestamp_ntz")) + F.col("hour"))
+    predicted = day_ahead.predict(rows.where(~known), models).select("series_id", hour_start.alias("hour_start"), mw("predicted"))
+    # Actual loads come from the timeline itself, not back from z-scores.
+    (predicted.join(hours.select("series_id", "hour_start", F.col("load_sum").alias("actual")), ["series_id", "hour_start"])
+     .select("series_id", "hour_start", "actual", "predicted").write.mode("overwrite").parquet(f"{out}/predictions"))
+    return spark.read.parquet(f"{out}/predictions")
+
+
 # --- equivalent SQL statements -------------------------------------------------------
 
 _START = reading_time_sql("start")

@@ -92,3 +92,41 @@ POWER_CURVE_BY_TURBINE_SQL = """SELECT turbine_id, floor(wind_speed / 0.5) * 0.5
   max(CASE WHEN p_avg < 0 THEN 0.0 ELSE p_avg END) AS max_power
 FROM turbine_scada WHERE wind_speed IS NOT NULL AND p_avg IS NOT NULL
 GROUP BY 1, 2"""
+
+
+def turbine_performance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each turbine's monthly mean power against the fleet's at the same wind speeds."""
+    return ops.turbine_performance(_history(spark, tables_dir))
+
+
+TURBINE_PERFORMANCE_BY_MONTH_SQL = """WITH readings AS (
+  SELECT DISTINCT turbine_id, date_time, wind_speed, p_avg FROM turbine_scada WHERE wind_speed IS NOT NULL AND p_avg IS NOT NULL
+),
+compared AS (
+  SELECT *, greatest(p_avg, 0) AS power, avg(greatest(p_avg, 0)) OVER (PARTITION BY floor(wind_speed / 0.5)) AS fleet_power FROM readings
+)
+SELECT turbine_id, CAST(date_trunc('month', date_time) AS DATE) AS month, count(*) AS n_readings, avg(power) AS mean_power,
+  avg(fleet_power) AS expected_power, CASE WHEN avg(fleet_power) <> 0 THEN avg(power) / avg(fleet_power) END AS performance
+FROM compared GROUP BY ALL"""
+
+
+def turbine_energy_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy that each turbine delivered per day, and the hours for which it was measured."""
+    return ops.turbine_energy(_history(spark, tables_dir))
+
+
+TURBINE_ENERGY_BY_DAY_SQL = """WITH readings AS (
+  SELECT turbine_id, date_time, greatest(max(p_avg), 0) AS power FROM turbine_scada WHERE p_avg IS NOT NULL GROUP BY ALL
+),
+held AS (
+  SELECT *, least(date_time + INTERVAL 10 MINUTE, coalesce(lead(date_time) OVER (PARTITION BY turbine_id ORDER BY date_time),
+    date_time + INTERVAL 10 MINUTE)) AS until FROM readings
+),
+parts AS (
+  SELECT turbine_id, CAST(date_time AS DATE) AS day, power,
+    epoch_us(least(until, date_trunc('day', date_time) + INTERVAL 1 DAY)) - epoch_us(date_time) AS us FROM held
+  UNION ALL
+  SELECT turbine_id, CAST(until AS DATE), power, epoch_us(until) - epoch_us(date_trunc('day', until)) FROM held
+  WHERE date_trunc('day', until) > date_time AND until > date_trunc('day', until)
+)
+SELECT turbine_id, day, sum(us) / 3.6e9 AS measured_hours, sum(power * (us / 3.6e9)) AS energy_kwh FROM parts GROUP BY ALL"""

@@ -11,18 +11,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aeolus.operators.forecast import decode_responses
+from aeolus.sources.files import land_raw_json
 
 RESPONSE_SCHEMA = "location string, body binary, error string, attempts int"
 
 
-def _fetcher(transport: Callable[[str], bytes], retries: int):
+def _fetcher(transport: Callable[[str], bytes], retries: int, wait: float):
     def fetch(batches):
+        import time
+
         import pandas as pd
         for pdf in batches:
             out = []
             for location in pdf["location"]:
                 body, error, attempts = None, None, 0
                 while attempts <= retries:
+                    if attempts:
+                        time.sleep(wait * 2 ** (attempts - 1))
                     attempts += 1
                     try:
                         body, error = transport(location), None
@@ -35,35 +43,31 @@ def _fetcher(transport: Callable[[str], bytes], retries: int):
 
 
 def fetch_forecasts(locations: DataFrame, transport: Callable[[str], bytes], retries: int = 3,
-                    partitions: int | None = None) -> DataFrame:
-    """One row per location: the response body, or NULL and the last error after ``retries`` retries."""
+                    partitions: int | None = None, wait: float = 1.0) -> DataFrame:
+    """One row per row of ``locations``: the response body, or NULL and the last error after ``retries`` retries.
+
+    The first retry comes after ``wait`` seconds, each further one after twice as long.
+    """
     df = locations.select("location")
     if partitions:
         df = df.repartition(partitions)
-    return df.mapInPandas(_fetcher(transport, retries), RESPONSE_SCHEMA)
+    return df.mapInPandas(_fetcher(transport, retries, wait), RESPONSE_SCHEMA)
 
 
 def fetch_and_land(locations: DataFrame, transport: Callable[[str], bytes], out: str,
-                   run_id: str, retries: int = 3, partitions: int | None = None) -> DataFrame:
-    """Fetch each location's forecast and land the valid bodies as raw JSON lines.
+                   run_id: str, retries: int = 3, partitions: int | None = None, wait: float = 1.0) -> DataFrame:
+    """Fetch a forecast for each row of ``locations`` and land the valid bodies as raw JSON lines.
 
     Responses are written once, to ``out/responses/run_id=<run_id>`` (Parquet:
     location, body, error, attempts), before anything else reads them, so a
     retried task cannot make the landed documents disagree with what was
     fetched.  Valid UTF-8 JSON objects are then landed one per line under
     ``out/landed``; failed fetches and invalid bodies stay in the responses
-    table.  Returns the responses with a ``valid`` flag.
+    table.  Returns the responses with a ``valid`` flag, one row per request.
     """
-    from pyspark.sql import functions as F
-
-    from aeolus.operators.forecast import decode_responses
-    from aeolus.sources.files import land_raw_json
-
     spark = locations.sparkSession
     part = f"{out}/responses/run_id={run_id}"
-    fetch_forecasts(locations, transport, retries, partitions).write.mode("append").parquet(part)
-    responses = spark.read.parquet(part)
-    decoded = decode_responses(responses.withColumnRenamed("location", "path"), body="body")
-    land_raw_json(decoded.where(F.col("valid")), f"{out}/landed", run_id)
-    return responses.join(decoded.withColumnRenamed("path", "location").select("location", "valid"),
-                          "location")
+    fetch_forecasts(locations, transport, retries, partitions, wait).write.mode("append").parquet(part)
+    responses = decode_responses(spark.read.parquet(part), "body", ("location", "body", "error", "attempts"))
+    land_raw_json(responses.where(F.col("valid")), f"{out}/landed", run_id)
+    return responses.drop("doc").withColumn("valid", F.coalesce("valid", F.lit(False)))

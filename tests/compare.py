@@ -41,19 +41,19 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
-def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+def rows_of_spark(df, digits=9):
+    return sorted((tuple(_norm(x, digits) for x in r) for r in df.collect()), key=_key)
 
 
-def rows_of_sql(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+def rows_of_sql(con, sql, digits=9):
+    return sorted((tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
-def assert_same_rows(df, con, sql, columns=None):
+def assert_same_rows(df, con, sql, columns=None, digits=9):
     if columns is not None:
         assert df.columns == list(columns), df.columns
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
+    got = rows_of_spark(df, digits)
+    want = rows_of_sql(con, sql, digits)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"

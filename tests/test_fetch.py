@@ -15,7 +15,7 @@ def test_retries_then_reports_errors(spark):
         return b'{"location": {"name": "ok"}}'
 
     locations = spark.createDataFrame([("ok",), ("down",)], "location string").coalesce(1)
-    got = {r["location"]: r for r in fetch_forecasts(locations, transport, retries=3).collect()}
+    got = {r["location"]: r for r in fetch_forecasts(locations, transport, retries=3, wait=0).collect()}
     assert got["ok"]["body"] == b'{"location": {"name": "ok"}}' and got["ok"]["attempts"] == 4
     assert got["down"]["body"] is None and got["down"]["attempts"] == 4
     assert "ConnectionError" in got["down"]["error"]
@@ -40,7 +40,17 @@ def test_fetch_and_land_keeps_failures_aside(spark, tmp_path):
     locations = spark.createDataFrame([("VZ4",), ("junk",), ("down",)], "location string")
     out = str(tmp_path)
     got = {r["location"]: (r["valid"], r["error"] is None) for r in
-           fetch_and_land(locations, transport, out, "r1", retries=1).collect()}
+           fetch_and_land(locations, transport, out, "r1", retries=1, wait=0).collect()}
     assert got == {"VZ4": (True, True), "junk": (False, True), "down": (False, False)}
     landed = read_landed_json(spark, f"{out}/landed").where(F.col("run_id") == "r1").collect()
     assert [json.loads(r["line"])["location"]["name"] for r in landed] == ["VZ4"]
+
+
+def test_each_request_has_one_row(spark, tmp_path):
+    from aeolus.sources.fetch import fetch_and_land
+    from aeolus.sources.files import read_landed_json
+
+    locations = spark.createDataFrame([("VZ4",), ("VZ4",), ("LG9",)], "location string")
+    got = fetch_and_land(locations, lambda location: b'{"made": "up"}', str(tmp_path), "r1", wait=0)
+    assert sorted(r.location for r in got.where("valid").collect()) == ["LG9", "VZ4", "VZ4"]
+    assert read_landed_json(spark, f"{tmp_path}/landed").count() == 3
