@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeolus.functions.payload import json_document, json_kind, number_of_kind, string_of_kind
 from aeolus.functions.timetext import day_of_year, observation_date
 from aeolus.operators.frames import computed_once
-from aeolus.sources.sinks import EVENT_DATE
+from aeolus.sources.sinks import EVENT_MONTH
 
 # The six fields a weather message declares, in order, with their types.
 WEATHER_FIELDS = (
@@ -120,6 +120,15 @@ def with_date(df: DataFrame, text_col="datetime", out="date1") -> DataFrame:
     return computed_once(df.withColumn(out, observation_date(text_col)))
 
 
+def filed_by_month(df: DataFrame) -> DataFrame:
+    """Add the month of the time text and gather its rows, to be written in a folder for each month.
+
+    A month then fills few files, however many tasks read the records; adaptive execution
+    splits a busy month and joins small ones.
+    """
+    return computed_once(df.withColumn(EVENT_MONTH, F.trunc(observation_date("datetime"), "month"))).hint("rebalance", EVENT_MONTH)
+
+
 def from_date(df: DataFrame, as_of: dt.date | str | None = None,
               date_col="date1") -> DataFrame:
     """Rows dated on or after ``as_of`` (default: the current date); NULL dates drop out."""
@@ -155,14 +164,15 @@ def power_report(weather: DataFrame, predictions: DataFrame, as_of=None,
     """Wind speed and predicted power by site and date from ``as_of`` onward, date ordered.
 
     The date bound is applied to both sides before the join so that neither
-    shuffles rows the report drops.  Of a table partitioned by event date only the
-    days from the bound on are read.
+    shuffles rows the report drops.  Of a table partitioned by event month only the
+    months from the bound's on are read.
     """
     bound = F.current_date() if as_of is None else F.lit(as_of).cast("date")
 
     def recent(rows: DataFrame) -> DataFrame:
-        date = F.col(EVENT_DATE) if EVENT_DATE in rows.columns else observation_date("datetime")
-        return rows.where(date >= bound)
+        if EVENT_MONTH in rows.columns:
+            rows = rows.where(F.col(EVENT_MONTH) >= F.trunc(bound, "month"))
+        return rows.where(observation_date("datetime") >= bound)
 
     return order_report(join_weather_power(recent(weather), recent(predictions), keys))
 
