@@ -18,6 +18,7 @@ from aeolus.ml import day_ahead
 from aeolus.ml import load_forecaster as lf
 from aeolus.operators import timeseries as ts
 from aeolus.operators.frames import cut_lineage
+from aeolus.operators.load_repair import repaired_hours
 from aeolus.plans.sqltext import reading_time_sql
 from aeolus.session import scratch_dir
 from aeolus.sources.tables import read_table
@@ -63,6 +64,11 @@ def fill_missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.fill_missing_hours(ts.hourly_sum(_series(spark, tables_dir)))
 
 
+def load_history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hour of each series, with estimates where readings are wholly or partly missing."""
+    return repaired_hours(_series(spark, tables_dir))
+
+
 def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled hours with calendar year and English month abbreviation."""
     filled = ts.fill_missing_hours(ts.hourly_sum(_series(spark, tables_dir)))
@@ -358,6 +364,23 @@ HOURLY_SUM_SQL = with_load_cte("SELECT series_id, hour_start, load_sum, n_readin
 
 FILL_MISSING_HOURS_SQL = with_load_cte("SELECT * FROM filled_hours")
 
+# All rows; estimated loads are left NULL.
+LOAD_HISTORY_REPAIR_SQL = with_load_cte("""
+, counted AS (
+  SELECT series_id, date_trunc('hour', start) AS hour_start, count(*) AS n, sum(load) AS total
+  FROM (SELECT series_id, start, max(load) AS load FROM typed_readings WHERE load IS NOT NULL GROUP BY ALL) GROUP BY ALL
+),
+full_counts AS (
+  SELECT series_id, n AS full_count FROM (SELECT series_id, n, count(*) AS hours FROM counted GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY hours DESC, n DESC) = 1
+),
+counted_grid AS (
+  SELECT series_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM counted GROUP BY series_id
+)
+SELECT g.series_id, g.hour_start, coalesce(c.n, 0) AS n_readings, coalesce(c.n, 0) < f.full_count AS estimated,
+  CASE WHEN c.n >= f.full_count THEN c.total END AS load_sum
+FROM counted_grid g JOIN full_counts f USING (series_id) LEFT JOIN counted c USING (series_id, hour_start)""").replace(")\n\n, counted AS", "),\ncounted AS")
+
 CALENDAR_PARTS_SQL = with_load_cte("SELECT * FROM calendar_hours")
 
 
