@@ -21,6 +21,7 @@ from aeolus.operators.frames import cut_lineage
 from aeolus.operators.load_repair import repaired_hours
 from aeolus.plans.sqltext import reading_time_sql
 from aeolus.session import scratch_dir
+from aeolus.sources import load_csv
 from aeolus.sources.tables import read_table
 
 CUTOFF = ts.SPLIT_CUTOFF
@@ -34,9 +35,9 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.load_series(ts.typed_readings(_raw(spark, tables_dir)))
 
 
-def read_load_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings with a valid start, typed; invalid starts are set aside."""
-    return ts.typed_readings(_raw(spark, tables_dir))
+def read_load_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Readings of CSV files with a header that have a valid start, typed; invalid starts are set aside."""
+    return ts.typed_readings(load_csv.read_load_csv(spark, path))
 
 
 def load_reading_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,3 +129,22 @@ def test_load_job_predictions_equal_next_hour_forecasts(spark, sf001):
                         | (F.abs(F.col("actual") - F.col("a2")) > 1e-6)).count() == 0
     evaluation = load.load_forecast_evaluation(spark, sf001).collect()
     assert all(r["rmse"] < r["baseline_rmse"] for r in evaluation if r["n_test"] >= 500)
+
+
+def test_split_counts_and_preview(spark, trained, sf001):
+    from aeolus.plans import scada
+    counts = {r.split: r.n for r in scada.split_counts(spark, sf001).collect()}
+    summary = trained.summary.first()
+    assert counts == {"train": summary.n_train, "test": summary.n_test}
+    path = f"{trained.path}/model"
+    preview = power.preview_predictions(spark, sf001, n=15, model_path=path).collect()
+    scored = power.power_batch_scoring(spark, sf001, path).orderBy("msg_offset").limit(15).collect()
+    assert [(r.msg_offset, r.name, r.prediction) for r in preview] == [(r.msg_offset, r.name, r.prediction) for r in scored] != []
+
+
+def test_rejects_keep_their_payload(spark, trained, sf001):
+    out = tempfile.mkdtemp(prefix="rejects-") + "/rejects"
+    scored = power.power_batch_scoring(spark, sf001, f"{trained.path}/model", out)
+    messages, rejects = spark.read.parquet(f"{sf001}/weather_messages.parquet"), spark.read.parquet(out)
+    assert scored.count() + rejects.count() == messages.count()
+    assert rejects.join(messages, "msg_offset").where("payload <> value OR payload IS NULL").count() == 0
