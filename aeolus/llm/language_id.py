@@ -21,6 +21,7 @@ from aeolus.llm.arrays import MIX, letter_points, summed_counts
 from aeolus.llm.text import join_small, read_documents
 
 N = 4          # characters in an n-gram
+PARTS = 256    # of a language's documents, from which its sample is drawn
 SEEDS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))  # odd factors, one for each hash function
 
 
@@ -82,11 +83,15 @@ def learn(labelled: DataFrame, per_language: int = 2000, min_share: float = 1e-5
 
     Uses the ``per_language`` documents with the smallest hashed doc_id of every language.  An n-gram belongs to a language if it
     makes up ``min_share`` of the language's n-grams, and ``rival_share`` of the share it has
-    in any other language, so quotations in a foreign language leave no mark.
+    in any other language, so quotations in a foreign language leave no mark.  Of rows that tie
+    for the last place of a sample any may be drawn; rows without a doc_id share one hash.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_language)
+    # The first of each part, then the first of those: no task orders a whole language.
+    chosen = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)).alias("part"))
+    for key in (("lang", "part"), ("lang",)):
+        draw = Window.partitionBy(*key).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_language)
     sample = join_small(known, chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi", most_rows=500_000)
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

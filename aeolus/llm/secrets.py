@@ -1,6 +1,7 @@
-"""Secret scan: long strings found by pattern, false positives removed by a random forest.
+"""Secret scan: suspicious strings found by pattern, false positives removed by a random forest.
 
-Any run of 16 or more letters, digits and ``+ / _ -`` is a candidate.  Most are harmless:
+Any run of 16 or more letters, digits and ``+ / _ -`` is a candidate, and so is whatever is
+assigned to a name like ``password``, however short and with any signs.  Most are harmless:
 long words, identifiers, digests, paths.  The forest judges a candidate by its length, how
 often it changes between kinds of character, how much of it common words cover, and the
 words and signs next to it.  Everything runs as DataFrame functions and MLlib.
@@ -18,12 +19,17 @@ from pyspark.sql import functions as F
 from aeolus.llm.text import bind, read_documents
 from aeolus.operators.frames import computed_once, cut_lineage
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 NEAR = 60  # characters of context on either side
 KEY_WORDS = r"(?:secret|token|passw(?:or)?d|pwd|api_?-?key|access_?-?key|private_?-?key|credential|auth|bearer)"
+# A value assigned to a key word; the cheap looks backward come first.
+ASSIGNED = (r"(?<=[:=\s\"'`])(?<=[:=]\s{0,2}[\"'`]?)(?<=(?i:" + KEY_WORDS + r")[A-Za-z0-9_-]{0,10}[\"'`]?\s{0,2}[:=]\s{0,2}[\"'`]?)"
+            r"[^\s\"'`,;<>(){}\[\]:=][^\s\"'`,;<>(){}\[\]]{5,}(?<![.:])")
+# A long run that is not itself a name to which something is assigned.
+LONG_RUN = (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?!(?<=(?i:" + KEY_WORDS + r")[A-Za-z0-9_-]{0,10})[\"'`]?\s{0,2}[:=])={0,2}")
+CANDIDATE = f"{ASSIGNED}|{LONG_RUN}"
 HARMLESS_WORDS = r"(?:sha\d*|md5|digest|checksum|commit|revision|hash|etag|uuid|guid|id|example|sample|dummy|placeholder)"
 HARMLESS_PATH = r"(?i)(?:^|[/_.-])(?:test|tests|example|examples|sample|fixture|docs?)(?:[/_.-]|$)"
-FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "key_before", "assigned", "quoted", "harmless_before", "path", "separators"]
+FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "key_before", "assigned", "quoted", "harmless_before", "path", "separators", "signs"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def add_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.withColumns({
         "length": F.length("value").cast("double"), "transitions": share(changes), "digits": share("[0-9]"), "capitals": share("[A-Z]"),
         "variety": F.size(F.array_distinct(F.split("value", ""))) / F.length("value"),
-        "dictionary": 1 - F.length(F.regexp_replace(low, words, "")) / F.length("value"), "separators": share("[+/_-]"),
+        "dictionary": 1 - F.length(F.regexp_replace(low, words, "")) / F.length("value"), "separators": share("[+/_-]"), "signs": share("[^A-Za-z0-9+/_-]"),
         "key_before": flag(F.col("before").rlike(r"(?i)" + KEY_WORDS + r"[^\s:=]{0,10}\s*[\"']?\s*(?:[:=]|=>)?\s*[\"'`]?$")),
         "assigned": flag(F.col("before").rlike(r"[:=]\s*[\"'`]?$")), "quoted": flag(F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]")),
         "harmless_before": flag(F.col("before").rlike(r"(?i)\b" + HARMLESS_WORDS + r"\b\W*\w*\W*$")), "path": flag(F.col("source").rlike(HARMLESS_PATH))})
@@ -86,7 +92,7 @@ def labelled_findings(docs: DataFrame, sample: int = 2000) -> DataFrame:
     """Findings with a known label (1: secret), for training where no reviewed ones exist.
 
     Made-up values of known kinds are set into the texts of a sample of documents, so their
-    surroundings are real: keys and tokens in their usual notations, and digests, identifiers,
+    surroundings, anywhere in the text, are real: keys and tokens in their usual notations, and digests, identifiers,
     paths, placeholders, numbers and joined words that look alike.  The candidates that the
     documents already hold are left out.
     """
@@ -102,19 +108,29 @@ def labelled_findings(docs: DataFrame, sample: int = 2000) -> DataFrame:
         (0, "id ", F.regexp_replace(cut(seed, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), ""),
         (0, "", F.concat(cut(F.translate(seed, "abcdef", "123456"), 16)), ""), (0, "in /", F.concat_ws("/", F.lit("usr"), word(2), word(3), F.lit("share"), word(4)), ""),
         (0, 'token = "', F.lit("your-token-goes-here"), '"'), (0, "password: ", F.lit("xxxxxxxxxxxxxxxxxxxx"), ""),
+        (1, 'password = "', F.concat(F.initcap(word(3)), F.translate(cut(seed, 4), "abcdef", "123456"), F.lit("!"), cut(mixed, 1)), '"'),
+        (1, "pwd: ", cut(mixed, 10), ""), (1, "db_password=", F.concat(cut(mixed, 5), F.lit("#"), F.substring(mixed, 9, 3), F.lit("$")), ""),
+        (0, "password: ", word(3), ""), (0, "token = ", F.concat_ws(".", word(2), word(4)), ""), (0, 'secret: "', F.concat_ws("_", word(3), word(5)), '"'),
         (0, "", F.concat(word(2), word(3), word(4), word(5), word(6)), ""), (0, "see ", F.concat_ws("-", word(3), word(4), word(5), F.lit("page"), F.lit("2021")), ""),
     ]
     planted = F.array(*[F.struct(F.lit(i).alias("kind"), F.lit(label).alias("label"), F.lit(start).alias("start"), F.lit(end).alias("end"))
                         for i, (label, start, _, end) in enumerate(kinds)])
-    rows = (_sampled(docs, sample).where(F.char_length("text") > 100).select("doc_id", "source", "text")
+    rows = (_sampled(docs, sample).where(F.char_length("text") >= 2 * NEAR).select("doc_id", "source", "text")
             .withColumn("pick", F.element_at(planted, F.pmod(F.xxhash64("doc_id"), F.lit(len(kinds))).cast("int") + 1)).select("*", "pick.*"))
     value = F.coalesce(*[F.when(F.col("kind") == i, made) for i, (_, _, made, _) in enumerate(kinds)])
     rows = computed_once(rows.withColumn("made", value))
-    text = F.concat(F.substring("text", 1, 60), F.lit(" "), F.col("start"), F.col("made"), F.col("end"), F.lit(" "), F.substring("text", 61, 60))
+    place = F.pmod(F.xxhash64("doc_id", "kind"), F.char_length("text") - 2 * NEAR + 1).cast("int") + 1
+    text = F.concat(F.substring(F.col("text"), place, F.lit(NEAR)), F.lit(" "), F.col("start"), F.col("made"), F.col("end"), F.lit(" "),
+                    F.substring(F.col("text"), place + NEAR, F.lit(NEAR)))
     found = candidates(rows.select(F.struct("doc_id", "label", "made").alias("doc_id"), "source", text.alias("text")))
     return found.where(F.contains(F.col("doc_id.made"), F.col("value"))).withColumn("label", F.col("doc_id.label").cast("double"))
 
 
+def _text_key() -> Column:
+    """Tells apart rows of different text, whatever their doc_id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
 class SecretScanner:
     """A trained forest with the dictionary its features use."""
 
@@ -136,9 +152,14 @@ class SecretScanner:
     def find(self, docs: DataFrame, least: float = 0.5) -> DataFrame:
         """All occurrences of the values that are secrets with a probability of at least ``least``.
 
-        A value is as likely a secret as the most suspicious of its occurrences in the document.
+        A value is as likely a secret as the most suspicious of its occurrences in the text.
+        Rows that share a doc_id, or have none, are judged each by its own text.
         """
-        found = candidates(docs)
+        return self._find(docs, least).withColumn("doc_id", F.col("doc_id.doc_id"))
+
+    def _find(self, docs: DataFrame, least: float = 0.5) -> DataFrame:
+        """``find`` with the key of each row's text as ``doc_id``."""
+        found = candidates(docs.select(_text_key().alias("doc_id"), "source", "text"))
         scored = (found.where("false").withColumn("probability", F.lit(0.0)) if self.model is None else
                   self.model.transform(add_features(found, self.dictionary)).withColumn("probability", vector_to_array("probability")[1]))
         return scored.select(
@@ -147,8 +168,8 @@ class SecretScanner:
 
     def mask(self, docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         """``docs`` with every secret replaced by ``mark``; all else is unchanged."""
-        secrets = self.find(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.array_sort(F.collect_set("value")).alias("_secrets"))
-        joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+        secrets = self._find(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.array_sort(F.collect_set("value")).alias("_secrets"))
+        joined = docs.join(secrets, _text_key().eqNullSafe(F.col("_doc")), "left")
         longest_first = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
         masked = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s["s"], F.lit(mark)))
         return joined.withColumn("text", F.when(F.col("_secrets").isNotNull(), masked).otherwise(F.col("text"))).select(docs.columns)
