@@ -1,130 +1,193 @@
 """Quality classifier: perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts a character from the three before it, with characters folded into
-``SYMBOLS`` classes.  N-grams are counted over all trusted text, summed by n-gram, and
-joined to their contexts' totals and discounts; folding keeps the finished model at
-``SYMBOLS ** ORDER`` probabilities however much text it has seen, so every task can hold
-it and no document is shuffled.  A document is rejected when its perplexity lies outside
-the range usual for trusted documents of its language.
+The model predicts a character from the four before it, in any script.  Its n-grams are
+counted over all trusted text and stay a distributed table that grows with that text.
+Documents meet it in two ways, and their texts are never moved for it: the ``common`` most
+frequent n-grams go to every task, and all others that a document holds are listed once
+with their number and joined with the table.  A document is rejected when its perplexity
+lies outside the range usual for documents of its language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from aeolus.llm.arrays import code_points, summed_counts
+from aeolus.llm.arrays import MIX, code_points
 from aeolus.llm.text import join_small, read_documents
 from aeolus.operators.frames import cut_lineage
+from aeolus.session import scratch_dir
 
-SYMBOLS = 64
-ORDER = 4
-BITS = 6  # of one symbol
-MARKS = "0,;.:!?'\"-()#*$%&|<>/=+@_"  # classes 2 to 27; digits count as 0, and the space is class 0
+ORDER = 5
+PAD = " " * (ORDER - 1)  # stands before every text
+ALPHABET = 0x110000  # code points; each has a share of what the model leaves to unseen characters
+CONTEXT = "left(gram, length(gram) - 1)"
+SUFFIX = "substring(gram, 2)"
 
 
-def _classes() -> np.ndarray:
-    """Class of each code point below 65,536: space 0, capitals 1, marks, a to z, then other characters by turns."""
-    points = np.arange(1 << 16)
-    used = 2 + len(MARKS) + 26
-    classes = (used + points % (SYMBOLS - used)).astype(np.int64)
-    classes[[c for c in points if not 0xD800 <= c < 0xE000 and chr(c).isupper()]] = 1
-    classes[[c for c in points if chr(c).isspace()]] = 0
-    classes[ord("0"):ord("9") + 1] = 2
-    for i, mark in enumerate(MARKS):
-        classes[ord(mark)] = 2 + i
-    classes[ord("a"):ord("z") + 1] = 2 + len(MARKS) + np.arange(26)
-    return classes
+class Model(NamedTuple):
+    """Tables over n-grams of every length up to ``ORDER``; a gram's own length tells which."""
 
+    counts: DataFrame  # gram, n: of ORDER characters only
+    shares: DataFrame  # gram, share: its part of its context's total, after the discount
+    contexts: DataFrame  # context, below: the weight left to the context without its first character
 
-CLASSES = _classes()
 
-
-def ngrams(text: str | None) -> np.ndarray:
-    """The n-grams of ``text`` as numbers, one for each character, earliest symbol in the highest bits."""
-    symbols = CLASSES[np.minimum(code_points(" " * (ORDER - 1) + (text or "")), 0xFFFF)].astype(np.int32)
-    count = len(symbols) - ORDER + 1
-    codes = np.zeros(count, dtype=np.int32)
+def codes(points: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each run of ``ORDER`` characters."""
+    count = max(0, len(points) - ORDER + 1)
+    found = np.zeros(count, dtype=np.uint64)
     for i in range(ORDER):
-        codes = codes << BITS | symbols[i:i + count]
-    return codes
+        found = found * MIX + points[i:i + count]
+    return found
+
+
+def distinct_ngrams(texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """The n-grams of ``texts``, each once, and how often each occurs."""
+    whole = "".join(PAD + t for t in texts)
+    found = codes(code_points(whole))
+    inside = np.ones(len(found), dtype=bool)
+    for start in np.cumsum([len(PAD) + len(t) for t in texts[:-1]], dtype=np.int64):
+        inside[start - len(PAD):start] = False  # ends in the padding of the next text
+    places = np.flatnonzero(inside)
+    _, first, n = np.unique(found[places], return_index=True, return_counts=True)
+    return [whole[i:i + ORDER] for i in places[first]], n
+
+
+def count_ngrams(packed: DataFrame, at_once: int = 4_000_000) -> DataFrame:
+    """(gram, n) over all texts of ``packed``, summed over some millions of characters before the shuffle."""
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+        waiting, size, unpack = [], 0, zstandard.ZstdDecompressor()
+        for text in (unpack.decompress(t.as_py()).decode() for batch in source for t in batch.column(0) if t.is_valid):
+            waiting.append(text)
+            size += len(text)
+            if size >= at_once:
+                yield waiting
+                waiting, size = [], 0
+        if waiting:
+            yield waiting
+
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in batches(source):
+            grams, n = distinct_ngrams(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(n, pa.int64())], names=["gram", "n"])
 
+    return packed.select("packed").mapInArrow(run, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
-def count_ngrams(trusted: DataFrame) -> DataFrame:
-    """(gram, n) over all of ``trusted``'s text; each batch is summed before the shuffle."""
+
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``packed``: the compressed texts of all documents that ``labels`` calls good.
+
+    Texts are compressed before they are shuffled to their labels, and are not sorted.
+    """
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor()
         for batch in source:
-            gram, n = summed_counts(ngrams(t.as_py()) for t in batch.column(0))
-            yield pa.RecordBatch.from_arrays([pa.array(gram, pa.int32()), pa.array(n, pa.int64())], names=["gram", "n"])
+            texts = [pack.compress(t.as_py().encode()) if t.is_valid else None for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["doc_id", "packed"])
 
-    return trusted.select(F.col("text").cast("string")).mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    fields = StructType([docs.schema["doc_id"], StructField("packed", BinaryType())])
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, fields).join(good.hint("shuffle_hash"), "doc_id", "left_semi")
 
 
-def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(length, gram, share) and (length, context, below) from ``counts`` (length, gram, n).
+def train(packed: DataFrame) -> Model:
+    """The model of all ``packed`` texts.
 
-    ``share`` is an n-gram's part of its context's total after a discount, and ``below`` the
-    weight that the discounts leave to the shorter context.  Modified Kneser-Ney takes one of
-    three discounts off a count of 1, 2 or more, estimated for each length from how many
-    n-grams occur one to four times.
+    Shorter n-grams count in how many different contexts they occur.  Modified Kneser-Ney
+    takes one of three discounts off a count of 1, 2 or more, estimated for each length from
+    how many n-grams occur one to four times.
     """
+    full = grams = cut_lineage(count_ngrams(packed))
+    counts = full
+    for _ in range(ORDER - 1):
+        grams = grams.groupBy(F.expr(SUFFIX).alias("gram")).agg(F.count("*").alias("n"))
+        counts = counts.unionByName(grams)
+    counts = cut_lineage(counts.withColumn("length", F.length("gram")))
     often = counts.groupBy("length").agg(*[F.greatest(F.lit(1), F.count(F.when(F.col("n") == i, 1))).alias(f"n{i}") for i in range(1, 5)])
     y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
     steps = [1 - 2 * y * F.col("n2") / F.col("n1"), 2 - 3 * y * F.col("n3") / F.col("n2"), 3 - 4 * y * F.col("n4") / F.col("n3")]
     discounts = often.select("length", F.array(*[F.greatest(F.lit(0.05), F.least(F.lit(i + 0.95), d)) for i, d in enumerate(steps)]).alias("discounts"))
     left = counts.join(F.broadcast(discounts), "length").select(  # one row for each length
-        "length", "gram", F.shiftright("gram", BITS).alias("context"), "n",
+        "gram", F.expr(CONTEXT).alias("context"), "n",
         (F.col("n") - F.element_at("discounts", F.least(F.col("n"), F.lit(3)).cast("int"))).alias("left"))
-    contexts = left.groupBy("length", "context").agg(F.sum("n").alias("total"), (1 - F.sum("left") / F.sum("n")).alias("below"))
-    return (left.join(contexts, ["length", "context"]).select("length", "gram", (F.col("left") / F.col("total")).alias("share")),
-            contexts.select("length", "context", "below"))
+    contexts = cut_lineage(left.groupBy("context").agg(F.sum("n").alias("total"), (1 - F.sum("left") / F.sum("n")).alias("below")))
+    shares = cut_lineage(left.join(contexts, "context").select("gram", (F.col("left") / F.col("total")).alias("share")))
+    return Model(full, shares, contexts.select("context", "below"))
 
 
-def train(trusted: DataFrame) -> np.ndarray:
-    """Negative natural log probability of every n-gram (its last symbol, given the others).
+def surprises(model: Model, wanted: DataFrame) -> DataFrame:
+    """(gram, surprise) for each different ``gram`` of ``wanted``: minus the log probability of its last character.
 
-    Lower orders count in how many different contexts an n-gram occurs.  A symbol never seen
-    still has a probability, from the uniform share at the bottom.
+    Works up from single characters.  At each length an n-gram is joined with its own share,
+    with its context's weight for the order below, and with its probability there.  No key of
+    these joins has more rows than there are characters.
+    """
+    lengths = [cut_lineage(wanted.select("gram").distinct())]
+    for _ in range(ORDER - 1):
+        lengths.append(lengths[-1].select(F.expr(SUFFIX).alias("gram")).distinct())
+    lower = None
+    for grams in reversed(lengths):
+        rows = grams.select("gram", F.expr(CONTEXT).alias("context"), F.expr(SUFFIX).alias("suffix"))
+        rows = rows.join(model.shares, "gram", "left").join(model.contexts, "context", "left")
+        rows = rows.withColumn("lower", F.lit(1 / ALPHABET)) if lower is None else rows.join(lower, "suffix")
+        chance = F.coalesce("share", F.lit(0.0)) + F.coalesce("below", F.lit(1.0)) * F.col("lower")
+        lower = rows.select(F.col("gram").alias("suffix"), chance.alias("lower"))
+    return lower.select(F.col("suffix").alias("gram"), (-F.log("lower")).alias("surprise"))
+
+
+def add_perplexity(docs: DataFrame, model: Model, common: int = 1 << 18) -> DataFrame:
+    """``doc_id``, ``lang``, ``digest`` of the text, ``characters`` and ``perplexity`` per character of every whole text.
+
+    The ``common`` most frequent n-grams, some megabytes, are looked up in place.
     """
-    grams = cut_lineage(count_ngrams(trusted))
-    counts = grams.withColumn("length", F.lit(ORDER))
-    for length in range(ORDER - 1, 0, -1):
-        grams = grams.select(F.col("gram").bitwiseAND((1 << BITS * length) - 1).alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-        counts = counts.unionByName(grams.withColumn("length", F.lit(length)))
-    shares, contexts = (part.toArrow().to_pandas() for part in _discounted(cut_lineage(counts)))  # SYMBOLS ** ORDER rows at most
-    chance = np.full(SYMBOLS, 1 / SYMBOLS, dtype=np.float32)
-    for length in range(1, ORDER + 1):
-        share, context = shares[shares.length == length], contexts[contexts.length == length]
-        below = np.ones(SYMBOLS ** (length - 1), dtype=np.float32)
-        below[context.context] = context.below
-        # The order below knows all but the earliest symbol of the context.
-        lower = chance.reshape(1, -1, SYMBOLS)
-        chance = (below.reshape(-1, lower.shape[1], 1) * lower).reshape(-1)
-        chance[share.gram] += share.share.astype(np.float32)
-    return np.negative(np.log(chance, out=chance), out=chance)
-
-
-def add_perplexity(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``docs`` with _perplexity (per character of the whole text; null without text) and _characters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.astype(np.float16))
-    place = docs.columns.index("text")
+    frequent = surprises(model, model.counts.orderBy(F.desc("n"), "gram").limit(common)).toArrow()
+    known = codes(code_points("".join(frequent["gram"].to_pylist())))[::ORDER]
+    order = np.argsort(known)
+    shared = docs.sparkSession.sparkContext.broadcast((known[order], frequent["surprise"].to_numpy()[order]))
+
+    def weigh(text: str) -> tuple[float, Iterable[dict]]:
+        """The surprise of the frequent n-grams of ``text``, and its other n-grams with their numbers."""
+        known, surprise = shared.value
+        found = codes(code_points(PAD + text))
+        if not len(known):
+            missing, total = np.arange(len(found)), 0.0
+        else:
+            place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            hit = known[place] == found
+            missing, total = np.flatnonzero(~hit), float(surprise[place[hit]].sum())
+        _, first, n = np.unique(found[missing], return_index=True, return_counts=True)
+        whole = PAD + text
+        return total, [{"gram": whole[i:i + ORDER], "n": k} for i, k in zip(missing[first].tolist(), n.tolist())]
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare = pa.list_(pa.struct([("gram", pa.string()), ("n", pa.int64())]))
         for batch in source:
-            texts = [t.as_py() or "" for t in batch.column(place)]
-            sizes = np.array([len(t) for t in texts], dtype=np.int64)
-            surprise = np.array([shared.value[ngrams(t)].sum(dtype=np.float64) for t in texts])
-            with np.errstate(invalid="ignore", divide="ignore"):
-                values = pa.array(np.exp(surprise / sizes), mask=sizes == 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, values, pa.array(sizes)], names=[*batch.schema.names, "_perplexity", "_characters"])
-
-    fields = StructType([*docs.schema.fields, StructField("_perplexity", DoubleType()), StructField("_characters", LongType())])
-    return docs.mapInArrow(run, fields)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = [t.as_py() or "" for t in part.column("text")]
+                totals, others = zip(*map(weigh, texts))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.drop_columns("text").columns, pa.array(map(len, texts), pa.int64()), pa.array(totals, pa.float64()), pa.array(others, rare)],
+                    names=["doc_id", "lang", "digest", "characters", "total", "rare"])
+
+    rows = docs.select("doc_id", "lang", F.md5("text").alias("digest"), F.col("text").cast("string").alias("text"))
+    fields = StructType([*rows.schema.fields[:3], *StructType.fromDDL("characters long, total double, rare array<struct<gram: string, n: long>>").fields])
+    folder = scratch_dir(docs.sparkSession, "perplexity")
+    rows.mapInArrow(run, fields).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/weighed")
+    weighed = docs.sparkSession.read.parquet(f"{folder}/weighed")
+    rare = weighed.select("row", F.inline("rare"))
+    sums = rare.join(surprises(model, rare), "gram").groupBy("row").agg(F.sum(F.col("n") * F.col("surprise")).alias("others"))
+    surprise = F.col("total") + F.coalesce("others", F.lit(0.0))
+    return cut_lineage(weighed.drop("rare").join(sums, "row", "left").select(
+        "doc_id", "lang", "digest", "characters", F.when(F.col("characters") > 0, F.exp(surprise / F.col("characters"))).alias("perplexity")))
 
 
 def usual_ranges(scored: DataFrame, shrink: int, spread: float) -> DataFrame:
@@ -134,23 +197,17 @@ def usual_ranges(scored: DataFrame, shrink: int, spread: float) -> DataFrame:
     median, over all documents of the language; rejected text lies so far above that it moves
     neither figure.
     """
-    value = F.log("_perplexity")
-    cuts = scored.where(F.col("_characters") > shrink).groupBy("lang").agg(F.percentile_approx(value, [0.1, 0.5], 10_000).alias("q"))
+    cuts = scored.where(F.col("characters") > shrink).groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), [0.1, 0.5], 10_000).alias("q"))
     reach = F.greatest(F.lit(0.02), F.col("q")[1] - F.col("q")[0]) * spread
-    return cuts.select(F.col("lang").alias("_lang"), F.col("q")[1].alias("_usual"), reach.alias("_reach"))
+    return cuts.select(F.col("lang").alias("of_lang"), F.col("q")[1].alias("usual"), reach.alias("reach"))
 
 
-def _judged(scored: DataFrame, ranges: DataFrame, shrink: int) -> DataFrame:
-    """``scored`` with _kept.  A short text varies by chance, so it is weighed with ``shrink`` characters of usual text."""
-    joined = join_small(scored, ranges, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    surprise = (F.log("_perplexity") - F.col("_usual")) * F.col("_characters") / (F.col("_characters") + shrink)
-    return joined.withColumn("_kept", F.coalesce(F.abs(surprise) <= F.col("_reach"), F.col("_perplexity").isNotNull())).drop("_lang", "_usual", "_reach")
-
-
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents labelled as good text.  Only ids are held in memory; the texts are not sorted."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return docs.select("doc_id", "text").join(good.hint("shuffle_hash"), "doc_id", "left_semi")
+def _judged(docs: DataFrame, labels: DataFrame, shrink: int, spread: float) -> DataFrame:
+    """``add_perplexity`` of ``docs`` with ``kept``.  A short text varies by chance, so it is weighed with ``shrink`` characters of usual text."""
+    scored = add_perplexity(docs, train(trusted_texts(docs, labels)))
+    joined = join_small(scored, usual_ranges(scored, shrink, spread), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    surprise = (F.log("perplexity") - F.col("usual")) * F.col("characters") / (F.col("characters") + shrink)
+    return joined.withColumn("kept", F.coalesce(F.abs(surprise) <= F.col("reach"), F.col("perplexity").isNotNull()))
 
 
 def rate(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float = 7.0) -> DataFrame:
@@ -158,20 +215,17 @@ def rate(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float =
 
     The model is trained on all documents that ``labels`` (doc_id, quality) calls good.  Null
     and empty texts have no perplexity and are not kept; a document of a language without
-    any longer text is kept.
+    any longer text is kept.  Repeated rows and rows without doc_id are rated one by one, and
+    equal texts of one language alike.
     """
-    model = train(trusted_documents(docs, labels))
-    scored = cut_lineage(add_perplexity(docs.select("doc_id", "lang", "text"), model).drop("text"))
-    return _judged(scored, usual_ranges(scored, shrink, spread), shrink).select(
-        "doc_id", F.col("_perplexity").alias("perplexity"), F.col("_characters").alias("characters"), F.col("_kept").alias("kept"))
+    return _judged(docs, labels, shrink, spread).select("doc_id", "perplexity", "characters", "kept")
 
 
 def keep_usual(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float = 7.0) -> DataFrame:
     """The rows of ``docs`` that ``rate`` keeps, all columns unchanged."""
-    model = train(trusted_documents(docs, labels))
-    scored = add_perplexity(docs.select("lang", "text"), model).drop("text")
-    ranges = usual_ranges(scored, shrink, spread)
-    return _judged(add_perplexity(docs, model), ranges, shrink).where("_kept").select(docs.columns)
+    bad = _judged(docs, labels, shrink, spread).where("NOT kept").select("doc_id", "lang", "digest").distinct()
+    same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & docs["lang"].eqNullSafe(bad["lang"]) & F.md5(docs["text"]).eqNullSafe(bad["digest"])
+    return docs.join(bad.hint("shuffle_hash"), same, "left_anti")
 
 
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
