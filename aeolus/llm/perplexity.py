@@ -193,9 +193,9 @@ def add_perplexity(docs: DataFrame, model: Model, common: int = 1 << 18) -> Data
 def usual_ranges(scored: DataFrame, shrink: int, spread: float) -> DataFrame:
     """Per language (null is one), the median log perplexity and the accepted range around it.
 
-    The range reaches ``spread`` times as far as the distance from the 10 % quantile to the
+    The range reaches ``spread`` times as far up as the distance from the 10 % quantile to the
     median, over all documents of the language; rejected text lies so far above that it moves
-    neither figure.
+    neither figure.  It reaches twice as far down, where short texts of stock phrases lie.
     """
     cuts = scored.where(F.col("characters") > shrink).groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), [0.1, 0.5], 10_000).alias("q"))
     reach = F.greatest(F.lit(0.02), F.col("q")[1] - F.col("q")[0]) * spread
@@ -207,10 +207,10 @@ def _judged(docs: DataFrame, labels: DataFrame, shrink: int, spread: float) -> D
     scored = add_perplexity(docs, train(trusted_texts(docs, labels)))
     joined = join_small(scored, usual_ranges(scored, shrink, spread), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     surprise = (F.log("perplexity") - F.col("usual")) * F.col("characters") / (F.col("characters") + shrink)
-    return joined.withColumn("kept", F.coalesce(F.abs(surprise) <= F.col("reach"), F.col("perplexity").isNotNull()))
+    return joined.withColumn("kept", F.coalesce(surprise.between(-2 * F.col("reach"), F.col("reach")), F.col("perplexity").isNotNull()))
 
 
-def rate(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float = 7.0) -> DataFrame:
+def rate(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float = 4.0) -> DataFrame:
     """``doc_id``, ``perplexity``, ``characters`` and ``kept`` of every document.
 
     The model is trained on all documents that ``labels`` (doc_id, quality) calls good.  Null
@@ -221,7 +221,7 @@ def rate(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float =
     return _judged(docs, labels, shrink, spread).select("doc_id", "perplexity", "characters", "kept")
 
 
-def keep_usual(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float = 7.0) -> DataFrame:
+def keep_usual(docs: DataFrame, labels: DataFrame, shrink: int = 200, spread: float = 4.0) -> DataFrame:
     """The rows of ``docs`` that ``rate`` keeps, all columns unchanged."""
     bad = _judged(docs, labels, shrink, spread).where("NOT kept").select("doc_id", "lang", "digest").distinct()
     same = docs["doc_id"].eqNullSafe(bad["doc_id"]) & docs["lang"].eqNullSafe(bad["lang"]) & F.md5(docs["text"]).eqNullSafe(bad["digest"])
