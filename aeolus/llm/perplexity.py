@@ -98,6 +98,12 @@ def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, fields).join(good.hint("shuffle_hash"), "doc_id", "left_semi")
 
 
+def endings(grams: DataFrame) -> DataFrame:
+    """``gram``: the last one to ``ORDER`` characters of every n-gram, each ending once."""
+    starts = F.transform(F.sequence(F.lit(1), F.lit(ORDER)), lambda i: F.substring("gram", i, F.lit(ORDER)))
+    return grams.select(F.explode(starts).alias("gram")).distinct()
+
+
 def train(packed: DataFrame) -> Model:
     """The model of all ``packed`` texts.
 
@@ -105,12 +111,9 @@ def train(packed: DataFrame) -> Model:
     takes one of three discounts off a count of 1, 2 or more, estimated for each length from
     how many n-grams occur one to four times.
     """
-    full = grams = cut_lineage(count_ngrams(packed))
-    counts = full
-    for _ in range(ORDER - 1):
-        grams = grams.groupBy(F.expr(SUFFIX).alias("gram")).agg(F.count("*").alias("n"))
-        counts = counts.unionByName(grams)
-    counts = cut_lineage(counts.withColumn("length", F.length("gram")))
+    full = cut_lineage(count_ngrams(packed))
+    shorter = endings(full).where("length(gram) > 1").groupBy(F.expr(SUFFIX).alias("gram")).agg(F.count("*").alias("n"))
+    counts = cut_lineage(full.unionByName(shorter).withColumn("length", F.length("gram")))
     often = counts.groupBy("length").agg(*[F.greatest(F.lit(1), F.count(F.when(F.col("n") == i, 1))).alias(f"n{i}") for i in range(1, 5)])
     y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
     steps = [1 - 2 * y * F.col("n2") / F.col("n1"), 2 - 3 * y * F.col("n3") / F.col("n2"), 3 - 4 * y * F.col("n4") / F.col("n3")]
@@ -126,20 +129,18 @@ def train(packed: DataFrame) -> Model:
 def surprises(model: Model, wanted: DataFrame) -> DataFrame:
     """(gram, surprise) for each different ``gram`` of ``wanted``: minus the log probability of its last character.
 
-    Works up from single characters.  At each length an n-gram is joined with its own share,
-    with its context's weight for the order below, and with its probability there.  No key of
-    these joins has more rows than there are characters.
+    N-grams of all lengths are joined with their own share and with their context's weight for
+    the order below; then their probabilities are worked up from single characters.  No key
+    of these joins has more rows than there are characters.
     """
-    lengths = [cut_lineage(wanted.select("gram").distinct())]
-    for _ in range(ORDER - 1):
-        lengths.append(lengths[-1].select(F.expr(SUFFIX).alias("gram")).distinct())
+    known = endings(wanted.select("gram").distinct()).withColumn("context", F.expr(CONTEXT))
+    known = cut_lineage(known.join(model.shares, "gram", "left").join(model.contexts, "context", "left").select(
+        "gram", F.expr(SUFFIX).alias("suffix"), F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("below", F.lit(1.0)).alias("below")))
     lower = None
-    for grams in reversed(lengths):
-        rows = grams.select("gram", F.expr(CONTEXT).alias("context"), F.expr(SUFFIX).alias("suffix"))
-        rows = rows.join(model.shares, "gram", "left").join(model.contexts, "context", "left")
+    for length in range(1, ORDER + 1):
+        rows = known.where(F.length("gram") == length)
         rows = rows.withColumn("lower", F.lit(1 / ALPHABET)) if lower is None else rows.join(lower, "suffix")
-        chance = F.coalesce("share", F.lit(0.0)) + F.coalesce("below", F.lit(1.0)) * F.col("lower")
-        lower = rows.select(F.col("gram").alias("suffix"), chance.alias("lower"))
+        lower = rows.select(F.col("gram").alias("suffix"), (F.col("share") + F.col("below") * F.col("lower")).alias("lower"))
     return lower.select(F.col("suffix").alias("gram"), (-F.log("lower")).alias("surprise"))
 
 
