@@ -38,3 +38,20 @@ def test_features_are_assembled_by_name(spark):
     vec = pm.assembler().transform(pm.weather_model_inputs(weather))
     assert vec.select(vector_to_array("features").alias("f")).first()["f"] == [61.0, 8.0, 270.0, 5.0]
     assert frame.select(F.col("day_of_year")).first()[0] == 61
+
+
+def test_a_long_history_is_summed_by_bins_before_trees_grow(spark):
+    from pyspark.ml.feature import Bucketizer
+
+    # Made-up readings: power follows the wind, and every wind speed comes 40 times.
+    rows = [(day, 8.0, 270.0, float(wind), 10.0 * wind + day % 2) for day in range(1, 41) for wind in range(20)]
+    history = spark.createDataFrame(rows, "day_of_year int, temperature double, wind_angle double, wind_speed double, label double")
+    model = pm.train_power_model(history, summed_from=len(rows))
+    assert isinstance(model.stages[0], Bucketizer)
+    cells = pm.summed_rows(model.stages[0].transform(history)).agg(F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    assert cells[0] < len(rows) and cells[1] == len(rows) and abs(cells[2] - sum(row[-1] for row in rows)) < 1e-6
+    # Errors summed by bins are those of the single rows.
+    n, total = pm.squared_errors(model, history)
+    single = pm.score(model, history).agg(F.sum(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
+    assert n == len(rows) and abs(total - single) < 1e-6 * single
+    assert (total / n) ** 0.5 < 30  # labels spread by 58
