@@ -74,3 +74,18 @@ def test_redeliveries_collapse_byte_for_byte(spark):
     payloads = [b'{"a":1}', b'{"a":1}', b'{"a": 1}', b'{"a":1}']
     rows = ops.observation_dedupe(_messages(spark, payloads)).collect()
     assert sorted((r["msg_offset"], r["copies"]) for r in rows) == [(0, 3), (2, 1)]
+
+
+def test_report_is_sorted_before_rows_are_paired(spark):
+    from aeolus.operators import weather as ops
+
+    rows = [(f"2024-06-0{day} 10:00", "NO", name, float(k)) for day in (2, 1) for name in ("Ase", None) for k in range(5)]
+    weather = spark.createDataFrame(rows, "datetime string, country string, name string, wind_speed double")
+    predictions = weather.selectExpr("name", "datetime", "nullif(wind_speed, 0) AS active_power")
+    matched = ops.matched_weather_power(weather, predictions, ("name", "datetime"), most=2)
+    assert matched.count() == 6  # two keys of five rows, two at most in each
+    got = [tuple(row) for row in ops.report_rows(ops.order_report(matched)).collect()]
+    assert [str(row[0])[-1] for row in got] == ["1"] * 25 + ["2"] * 25
+    assert sorted((row[3], row[4] or 0.0) for row in got[:25]) == [(float(a), float(b)) for a in range(5) for b in range(5)]
+    by_time = ops.join_weather_power(weather, predictions)
+    assert by_time.count() == 200 and by_time.where("region IS NULL").count() == 100
