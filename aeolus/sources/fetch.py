@@ -17,6 +17,8 @@ from aeolus.operators.forecast import decode_responses
 from aeolus.sources.files import land_raw_json
 
 RESPONSE_SCHEMA = "location string, body binary, error string, attempts int"
+# Bytes of responses that a task gathers before it hands them on.
+MOST_HELD = 8 << 20
 
 
 def _fetcher(transport: Callable[[str], bytes], retries: int, wait: float):
@@ -24,8 +26,9 @@ def _fetcher(transport: Callable[[str], bytes], retries: int, wait: float):
         import time
 
         import pandas as pd
+        frame = lambda rows: pd.DataFrame(rows, columns=["location", "body", "error", "attempts"])
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for location in pdf["location"]:
                 body, error, attempts = None, None, 0
                 while attempts <= retries:
@@ -38,7 +41,11 @@ def _fetcher(transport: Callable[[str], bytes], retries: int, wait: float):
                     except Exception as exc:  # every failure is retried, then reported
                         error = f"{type(exc).__name__}: {exc}"
                 out.append((location, body, error, attempts))
-            yield pd.DataFrame(out, columns=["location", "body", "error", "attempts"])
+                held += len(body or b"")
+                if held >= MOST_HELD:
+                    yield frame(out)
+                    out, held = [], 0
+            yield frame(out)
     return fetch
 
 

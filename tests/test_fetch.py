@@ -54,3 +54,14 @@ def test_each_request_has_one_row(spark, tmp_path):
     got = fetch_and_land(locations, lambda location: b'{"made": "up"}', str(tmp_path), "r1", wait=0)
     assert sorted(r.location for r in got.where("valid").collect()) == ["LG9", "VZ4", "VZ4"]
     assert read_landed_json(spark, f"{tmp_path}/landed").count() == 3
+
+
+def test_responses_are_handed_on_before_they_pile_up():
+    import pandas as pd
+
+    from aeolus.sources import fetch
+
+    body = b"x" * (fetch.MOST_HELD // 4)
+    fetched = list(fetch._fetcher(lambda location: body, 0, 0)([pd.DataFrame({"location": [str(k) for k in range(10)]})]))
+    assert [location for frame in fetched for location in frame["location"]] == [str(k) for k in range(10)]
+    assert max(len(frame) for frame in fetched) == 4
