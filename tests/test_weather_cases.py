@@ -89,3 +89,14 @@ def test_report_is_sorted_before_rows_are_paired(spark):
     assert sorted((row[3], row[4] or 0.0) for row in got[:25]) == [(float(a), float(b)) for a in range(5) for b in range(5)]
     by_time = ops.join_weather_power(weather, predictions)
     assert by_time.count() == 200 and by_time.where("region IS NULL").count() == 100
+
+
+def test_a_busy_time_is_paired_in_small_parts(spark):
+    weather = spark.range(250, numPartitions=5).selectExpr(
+        "'NO' AS country", "'Ase' AS name", "'2024-06-01 10:00' AS datetime", "CAST(249 - id AS DOUBLE) AS wind_speed")
+    predictions = weather.selectExpr("datetime", "nullif(wind_speed, 0) AS active_power")
+    parts = ops.matched_weather_power(weather, predictions).orderBy("part").collect()
+    assert [[x.wind_speed for x in part.observed] for part in parts] == [
+        [float(k) for k in range(at, min(at + 100, 250))] for at in (0, 100, 200)]
+    assert all(part.predicted == [None, *map(float, range(1, 250))] for part in parts)
+    assert ops.join_weather_power(weather, predictions).distinct().count() == 250 * 250
