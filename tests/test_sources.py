@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from aeolus.operators import forecast as ops
+from aeolus.operators import weather as weather_ops
 from aeolus.operators.frames import computed_once
 from aeolus.sources import files, sinks
 from aeolus.sources.load_csv import read_load_csv
@@ -92,3 +93,27 @@ def test_computed_once_keeps_rows_and_types(spark):
     out = computed_once(df)
     assert out.schema.simpleString() == df.schema.simpleString()
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def _busy_hour(spark):
+    """Made-up weather with odd texts, and predictions: 300 of each at one time and site."""
+    weather = spark.range(300).selectExpr(
+        "element_at(array('NO', '', 'a,\"b\"', NULL, ' x\\\\n'), CAST(id % 5 AS INT) + 1) AS country", "'Ase\\n1' AS name",
+        "'2024-06-01 10:00' AS datetime", "nullif(id / 7, 0) AS wind_speed")
+    return weather, weather.selectExpr("name", "datetime", "wind_speed * wind_speed AS active_power")
+
+
+def test_report_written_before_pairing_holds_every_pair(spark):
+    out = tempfile.mkdtemp(prefix="pairs-")
+    matched = weather_ops.matched_report(*_busy_hour(spark), "2024-06-01")
+    sinks.write_report(matched, out)
+    pairs, back = weather_ops.report_rows(matched), sinks.read_report(spark, out)
+    assert back.count() == pairs.count() == 300 * 300
+    assert back.exceptAll(pairs).count() == pairs.exceptAll(back).count() == 0
+
+
+def test_report_files_do_not_grow_with_its_pairs(spark):
+    out = tempfile.mkdtemp(prefix="small-")
+    sinks.write_report(weather_ops.power_report(*_busy_hour(spark), "2024-06-01"), out)
+    size = sum(os.path.getsize(os.path.join(out, name)) for name in os.listdir(out))
+    assert size < 10 * 300 * 300  # bytes; a line has about 50
