@@ -55,3 +55,15 @@ def test_a_long_history_is_summed_by_bins_before_trees_grow(spark):
     single = pm.score(model, history).agg(F.sum(F.pow(F.col("prediction") - F.col("label"), 2))).first()[0]
     assert n == len(rows) and abs(total - single) < 1e-6 * single
     assert (total / n) ** 0.5 < 30  # labels spread by 58
+
+
+def test_quantiles_of_parts_cut_the_whole_into_equal_steps(spark):
+    # Made-up readings in two parts of different size and range.
+    rows = [("a", k % 90, -5.0 + k / 100, float(k % 360), k / 50) for k in range(1000)] + [("b", 90 + k % 90, k / 100, float(k % 360), k / 150) for k in range(3000)]
+    history = spark.createDataFrame(rows, "part string, day_of_year int, temperature double, wind_angle double, wind_speed double")
+    parts = pm.feature_quantiles(history, "part", bins=8).collect()
+    assert sorted((part["part"], part["n"]) for part in parts) == [("a", 1000), ("b", 3000)]
+    binned = pm.feature_bins(parts, 8).transform(history)
+    for name in ("temperature", "wind_speed"):
+        sizes = [row["count"] for row in binned.groupBy(f"{name}_bin").count().collect()]
+        assert len(sizes) == 8 and all(abs(size - 500) <= 50 for size in sizes)
