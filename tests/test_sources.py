@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeolus.operators import forecast as ops
 from aeolus.operators import weather as weather_ops
 from aeolus.operators.frames import computed_once
+from aeolus.plans.report import refresh_report
 from aeolus.sources import files, sinks
 from aeolus.sources.load_csv import read_load_csv
 
@@ -117,3 +118,20 @@ def test_report_files_do_not_grow_with_its_pairs(spark):
     sinks.write_report(weather_ops.power_report(*_busy_hour(spark), "2024-06-01"), out)
     size = sum(os.path.getsize(os.path.join(out, name)) for name in os.listdir(out))
     assert size < 10 * 300 * 300  # bytes; a line has about 50
+
+
+def test_report_texts_are_made_once_for_a_key_not_for_every_pair(spark):
+    lines = sinks.report_lines(weather_ops.matched_report(*_busy_hour(spark), "2024-06-01"))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    after_explode, before_explode = plan.split("Generate explode(starts", 1)
+    assert "to_csv" not in after_explode and "to_csv" in before_explode
+
+
+def test_refreshed_report_is_matched_once(spark):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    weather, predictions = _busy_hour(spark)
+    for rows, name in ((weather, "weather"), (predictions, "predictions")):
+        weather_ops.filed_by_month(rows).write.partitionBy(sinks.EVENT_MONTH).parquet(f"{root}/{name}")
+    rows = refresh_report(spark, f"{root}/weather", f"{root}/predictions", f"{root}/report", "2024-06-01")
+    assert not rows.inputFiles()  # the sinks are not read and joined again for the returned rows
+    assert rows.count() == sinks.read_report(spark, f"{root}/report").count() == 300 * 300
