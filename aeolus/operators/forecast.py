@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeolus.functions.payload import is_json_object, json_document, string_field, utf8_text, whole_json
+from aeolus.functions.payload import is_json_object, is_object_text, json_document, string_field, utf8_text
 from aeolus.functions.timetext import parse_observation_time
 from aeolus.operators.frames import computed_once
 
@@ -61,7 +61,7 @@ def decode_responses(bodies: DataFrame, body="content", keep=("path",)) -> DataF
     line breaks, so removing them keeps the value, key order and number text.
     """
     text = utf8_text(body)
-    valid = is_json_object(whole_json(text))
+    valid = is_object_text(text)
     return bodies.select(
         *keep, valid.alias("valid"),
         F.when(valid, F.regexp_replace(text, r"[\r\n]+", " ")).alias("doc"))
@@ -70,7 +70,7 @@ def decode_responses(bodies: DataFrame, body="content", keep=("path",)) -> DataF
 def checked_documents(listing: DataFrame, keep=("path",)) -> DataFrame:
     """The '.json' files parsed with the declared schema: ``keep`` and ``d``, NULL unless valid."""
     text = utf8_text("content")
-    valid = is_json_object(whole_json(text))
+    valid = is_object_text(text)
     return computed_once(listing.where(is_document_path())
                          .select(*keep, F.when(valid, F.from_json(text, DOCUMENT_SCHEMA)).alias("d")))
 
@@ -192,7 +192,7 @@ def file_audit(listing: DataFrame) -> DataFrame:
     partial-aggregated, and a digest shared by many files costs one row per task.
     """
     text = utf8_text("content")
-    valid = is_json_object(whole_json(text))
+    valid = is_object_text(text)
     parsed = F.from_json(text, DOCUMENT_SCHEMA)
     status = (F.when(~is_document_path(), "skipped")
               .when(valid, "read").otherwise("rejected"))

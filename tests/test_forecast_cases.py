@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from aeolus.functions.payload import is_json_object, is_object_text, whole_json
 from aeolus.operators import forecast as ops
 
 
@@ -100,3 +103,15 @@ def test_batch_extract_writes_every_output_and_keeps_earlier_runs(spark):
     assert {r["path"] for r in rejects.collect()} == {"in/b.json"}
     audit = {r["path"]: r["status"] for r in spark.read.parquet(f"{out}/audit/run_id=r1").collect()}
     assert audit == {"in/a.json": "read", "in/b.json": "rejected", "in/c.csv": "skipped"}
+
+
+def test_bodies_are_objects_by_one_parse(spark):
+    # Made-up bodies: objects, other JSON values, cut-off and doubled ones.
+    bodies = ['{}', ' \t\r\n{"a": [1, {"b": null}]} ', '{"a": 1} {"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1', "{'a': 1}", '[{"a": 1}]', '"{}"', '7',
+              'null', '', ' ', '{} x', '\u00a0{}', '\ufeff{}', '{"a": 1, "a": 2}', None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, t string")
+    found = rows.select("t", is_object_text(F.col("t")).alias("now"), is_json_object(whole_json(F.col("t"))).alias("whole"))
+    assert all(r["now"] == r["whole"] for r in found.collect())
+    assert [r["t"] for r in found.where("now").collect()] == bodies[:2]
+    plan = ops.parsed_documents(_listing(spark, [("a.json", b"{}")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat([") == 1  # what is parsed
